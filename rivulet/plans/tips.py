@@ -444,3 +444,89 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
     if expected != written:
         raise RuntimeError(f"compaction of {source} wrote {written} rows, expected {expected}")
     return compacted
+
+
+# ------------------------------------------------------------------ running stream jobs
+
+
+def live_growth(
+    spark: SparkSession, tables: str, poll_seconds: float = 0.5, trigger_seconds: float = 0.2
+) -> DataFrame:
+    """Watch a named live table grow while its stream runs, then stay fixed after it stops.
+
+    The topic is first archived in daily folders (:func:`archive_daily`); that archive is then
+    streamed one file per micro-batch into a live table, whose row count is read by SQL
+    between micro-batches. Returns the samples: ``sample``, ``phase`` (``running`` or
+    ``stopped``), ``rows``.
+    """
+    folder = job_folder(spark, "tip_live_growth")
+    archive = f"{folder}/archive"
+    with_receive_day(records(spark, tables)).write.partitionBy("day").parquet(archive)
+    stream = unique_stream_records(
+        stream_archive_folder(spark, archive, max_files_per_trigger=1), watermark=COPY_DELAY
+    )
+    live = parse_tips(stream).select(*SINK_COLUMNS)
+    sink = f"{folder}/live"
+    query = sinks.parquet_sink(live, sink, f"{folder}/checkpoint", trigger=trigger_seconds)
+    samples = []
+
+    def sample(phase: str) -> None:
+        try:
+            rows = spark.sql(f"SELECT count(*) FROM parquet.`{sink}`").first()[0]
+        except AnalysisException:
+            rows = 0
+        samples.append((len(samples), phase, rows))
+
+    while query.isActive:
+        sample("running")
+        progress = query.lastProgress
+        if progress and progress["numInputRows"] == 0 and query.status["isDataAvailable"] is False:
+            break
+        query.awaitTermination(poll_seconds)
+    query.stop()
+    await_end(query)
+    sample("stopped")
+    sample("stopped")
+    return spark.createDataFrame(samples, "sample int, phase string, rows long")
+
+
+def run_control(spark: SparkSession, tables: str, poll_seconds: float = 1.0) -> DataFrame:
+    """Run stream jobs the ways a job runner does and report their progress.
+
+    One query parses the topic with an ``available_now`` trigger and is awaited in slices
+    (:func:`streaming.runner.wait_loop`); a second counts records per window under a
+    processing-time trigger until :func:`streaming.runner.stop_all` stops every active query.
+    Returns one row per progress report: query, batch id, input rows, state rows, and whether
+    the query was still active when last seen.
+    """
+    from rivulet.streaming.runner import stop_all, wait_loop
+
+    folder = job_folder(spark, "tip_run_control")
+    parse = sinks.parquet_sink(
+        parse_tips(record_stream(spark, tables)),
+        f"{folder}/parsed",
+        f"{folder}/parsed_checkpoint",
+        query_name="parse_tips",
+    )
+    counts = _count_stream(spark, tables, "2 minutes", watermark="1 minute")
+    count_query = (
+        counts.writeStream.outputMode("update")
+        .format("noop")
+        .queryName("count_windows")
+        .option("checkpointLocation", f"{folder}/count_checkpoint")
+        .trigger(processingTime="1 second")
+        .start()
+    )
+    wait_loop(parse, poll_seconds)
+    count_query.processAllAvailable()
+    stop_all(spark)
+    rows = []
+    for query in (parse, count_query):
+        for report in query.recentProgress:
+            state = sum(op.get("numRowsTotal", 0) for op in report.get("stateOperators", []))
+            rows.append(
+                (query.name, report["batchId"], report["numInputRows"], state, query.isActive)
+            )
+    return spark.createDataFrame(
+        rows, "query string, batch_id long, input_rows long, state_rows long, active boolean"
+    )
