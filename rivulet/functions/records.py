@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from rivulet import schemas
@@ -73,3 +79,44 @@ def unique_stream_records(
         records = records.withWatermark(time_column, watermark)
     keys = [k for k in RECORD_KEY if k in records.columns] + [time_column]
     return records.dropDuplicates(keys)
+
+
+def _seen_offsets(bits: int):
+    """State function for :func:`unique_stream_offsets`: pass each offset of a block once."""
+    size = 1 << bits
+
+    def first_sightings(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            packed = np.frombuffer(zlib.decompress(state.get[0]), dtype=np.uint8)
+            seen = np.unpackbits(packed, count=size).astype(bool)
+        else:
+            seen = np.zeros(size, dtype=bool)
+        for batch in batches:
+            slot = batch["offset"].to_numpy() & (size - 1)
+            fresh = ~seen[slot] & ~pd.Series(slot).duplicated().to_numpy()
+            seen[slot] = True
+            if fresh.any():
+                yield batch.loc[fresh].drop(columns="_block")
+        state.update((zlib.compress(np.packbits(seen).tobytes()),))
+
+    return first_sightings
+
+
+def unique_stream_offsets(records: DataFrame, block_bits: int = 16) -> DataFrame:
+    """Streaming form of :func:`unique_records`: exact, with no watermark and bounded state.
+
+    Records are grouped by topic, partition and a block of ``2**block_bits`` offsets; the state
+    of a block is a compressed bitmap of the offsets already passed, so a copy is dropped
+    however late it arrives, a late record is never dropped, and the state is a small row per
+    block instead of a key per record. A hot log partition spreads over many blocks.
+    """
+    blocked = records.withColumn("_block", F.shiftright(F.col("offset"), block_bits))
+    return blocked.groupBy("topic", "partition", "_block").applyInPandasWithState(
+        _seen_offsets(block_bits),
+        outputStructType=records.schema,
+        stateStructType="seen binary",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )

@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet import schemas
-from rivulet.functions.records import parse_order_items, unique_stream_records
+from rivulet.functions.records import (
+    parse_order_items,
+    unique_stream_offsets,
+    unique_stream_records,
+)
 from rivulet.operators import dedup, joins
 from rivulet.session import job_folder
 from rivulet.sources.logs import stream_archive
@@ -22,7 +26,6 @@ from rivulet.tables import read_table, stream_table
 FEED_TABLE = "order_feed"
 ITEM_LOG_TABLE = "order_item_log"
 ITEMS_TABLE = "order_items"
-COPY_DELAY = "7 days"
 JOIN_COLUMNS = ["order_id", "order_item_id", "product_id", "window_start", "window_end"]
 
 
@@ -40,7 +43,7 @@ def item_stream(spark: SparkSession, tables: str, watermark: str | None = None)
     if watermark:
         unique = unique_stream_records(raw.withWatermark("timestamp", watermark))
     else:
-        unique = unique_stream_records(raw, watermark=COPY_DELAY)
+        unique = unique_stream_offsets(raw)
     return parse_order_items(unique)
 
 

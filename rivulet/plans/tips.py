@@ -16,7 +16,12 @@ from pyspark.sql.utils import AnalysisException
 
 from rivulet import schemas
 from rivulet.functions.encode import json_value, null_key, struct_text_value
-from rivulet.functions.records import parse_tips, unique_records, unique_stream_records
+from rivulet.functions.records import (
+    parse_tips,
+    unique_records,
+    unique_stream_offsets,
+    unique_stream_records,
+)
 from rivulet.operators import dedup, logs, transforms, windows
 from rivulet.session import job_folder
 from rivulet.sources.logs import (
@@ -31,8 +36,6 @@ from rivulet.streaming.runner import await_end
 from rivulet.streaming.tables import register_live_table
 
 TOPIC_TABLE = "tip_log"
-# How long after a record a copy of it may still arrive; bounds the stream's dedup state.
-COPY_DELAY = "7 days"
 TIP_FIELDS = [f.name for f in schemas.TIP]
 SINK_COLUMNS = ["partition", "offset", "user_id", "text", "date", "compliment_count"]
 UTC = timezone.utc
@@ -44,9 +47,8 @@ def records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def record_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None):
-    """The topic as a stream, each record once."""
-    raw = stream_archive(spark, tables, TOPIC_TABLE, max_files_per_trigger)
-    return unique_stream_records(raw, watermark=COPY_DELAY)
+    """The topic as a stream, each record once (copies dropped exactly, late records kept)."""
+    return unique_stream_offsets(stream_archive(spark, tables, TOPIC_TABLE, max_files_per_trigger))
 
 
 def parsed_tips(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,7 +123,7 @@ def _count_stream(spark, tables, duration, slide=None, watermark=None):
         raw = raw.withWatermark("timestamp", watermark)
         unique = unique_stream_records(raw)
     else:
-        unique = unique_stream_records(raw, watermark=COPY_DELAY)
+        unique = unique_stream_offsets(raw)
     counted = unique.groupBy(windows.window_of("timestamp", duration, slide).alias("window")).agg(
         F.count(F.lit(1)).alias("count")
     )
@@ -218,7 +220,7 @@ def restartable_parse(spark: SparkSession, archive: str, folder: str) -> sinks.S
     """Parse every record of an archive folder into ``folder/output``, resuming from the
     checkpoint in ``folder`` if an earlier run left one: records committed before are not read
     again, and files added since are."""
-    stream = unique_stream_records(stream_archive_folder(spark, archive), watermark=COPY_DELAY)
+    stream = unique_stream_offsets(stream_archive_folder(spark, archive))
     return sinks.run_to_parquet(parse_tips(stream), folder)
 
 
@@ -462,9 +464,7 @@ def live_growth(
     folder = job_folder(spark, "tip_live_growth")
     archive = f"{folder}/archive"
     with_receive_day(records(spark, tables)).write.partitionBy("day").parquet(archive)
-    stream = unique_stream_records(
-        stream_archive_folder(spark, archive, max_files_per_trigger=1), watermark=COPY_DELAY
-    )
+    stream = unique_stream_offsets(stream_archive_folder(spark, archive, max_files_per_trigger=1))
     live = parse_tips(stream).select(*SINK_COLUMNS)
     sink = f"{folder}/live"
     query = sinks.parquet_sink(live, sink, f"{folder}/checkpoint", trigger=trigger_seconds)
