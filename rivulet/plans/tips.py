@@ -51,8 +51,16 @@ def record_stream(spark: SparkSession, tables: str, max_files_per_trigger: int |
     return unique_stream_offsets(stream_archive(spark, tables, TOPIC_TABLE, max_files_per_trigger))
 
 
-def parsed_tips(spark: SparkSession, tables: str) -> DataFrame:
-    return parse_tips(records(spark, tables))
+def parsed_tips(
+    spark: SparkSession, tables: str, extra: list[str] | None = None
+) -> DataFrame:
+    """Each record once, parsed. Copies are identical rows, so the value is parsed before the
+    copies are removed: the shuffle then carries only the parsed fields a job reads (Catalyst
+    prunes the JSON schema to them), not the raw message bytes."""
+    raw = read_archive(spark, tables, TOPIC_TABLE)
+    keys = ["topic", "partition", "offset"]
+    parsed = parse_tips(raw, [*keys, *(extra or [])])
+    return unique_records(parsed, keys).drop("topic")
 
 
 # ---------------------------------------------------------------- bounded reads of the topic
@@ -110,7 +118,7 @@ def sliding_assign(spark: SparkSession, tables: str) -> DataFrame:
 
 def distinct_users_per_window(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct users and records in each 2-minute window of receive time."""
-    tips = parse_tips(records(spark, tables), ["partition", "offset", "timestamp"])
+    tips = parsed_tips(spark, tables, ["timestamp"]).select("timestamp", "user_id")
     return windows.distinct_per_window(tips, "timestamp", "2 minutes", "user_id")
 
 
