@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -29,15 +30,25 @@ def apply_trigger(writer: DataStreamWriter, trigger: str | float | int | None) -
     return writer.trigger(processingTime=f"{float(trigger)} seconds")
 
 
+class StreamFailed(RuntimeError):
+    """A streaming query ended with an error; the cause is Spark's exception."""
+
+
+def _wait(query: StreamingQuery, timeout_seconds: float | None) -> bool:
+    try:
+        if timeout_seconds is None:
+            query.awaitTermination()
+            return True
+        return bool(query.awaitTermination(timeout_seconds))
+    except StreamingQueryException as error:
+        raise StreamFailed(f"stream {query.name or query.id} failed") from error
+
+
 def await_end(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
     """Block until the query ends (or the timeout passes) and raise its error if it failed."""
-    if timeout_seconds is None:
-        query.awaitTermination()
-    else:
-        query.awaitTermination(timeout_seconds)
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
+    _wait(query, timeout_seconds)
+    if query.exception() is not None:
+        raise StreamFailed(f"stream {query.name or query.id} failed: {query.exception()}")
     return query
 
 
@@ -48,10 +59,9 @@ def wait_loop(
 ) -> StreamingQuery:
     """Wait in slices, reporting between them; return when the query ends, raise if it failed."""
     while True:
-        finished = query.awaitTermination(poll_seconds)
-        error = query.exception()
-        if error is not None:
-            raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
+        finished = _wait(query, poll_seconds)
+        if query.exception() is not None:
+            raise StreamFailed(f"stream {query.name or query.id} failed: {query.exception()}")
         if finished or not query.isActive:
             return query
         if on_poll is not None:

@@ -73,6 +73,25 @@ def parquet_sink(
     return apply_trigger(writer, trigger).start()
 
 
+def kafka_sink(
+    messages: DataFrame,
+    servers: str,
+    topic: str,
+    checkpoint: str,
+    trigger: str | float | None = None,
+) -> StreamingQuery:
+    """Publish ``key``/``value`` text or bytes columns to a topic (needs the Kafka package).
+    Offline, jobs write the same two columns to a Parquet folder standing in for the topic."""
+    writer = (
+        messages.select("key", "value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    return apply_trigger(writer, trigger).start()
+
+
 def foreach_batch_sink(
     df: DataFrame,
     handler: Callable[[DataFrame, int], None],
