@@ -41,12 +41,13 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def typed_invoices(checked: DataFrame) -> DataFrame:
-    """Lines that passed, with quantity, price and time as numbers and a timestamp."""
+    """Lines that passed, with ``line_quantity`` (whole number), ``line_price`` (decimal) and
+    ``invoice_time`` (timestamp) next to their text."""
     return (
         checked.filter(F.col("reason").isNull())
         .drop("reason")
-        .withColumn("quantity", F.col("Quantity").cast("long"))
-        .withColumn("unit_price", F.col("UnitPrice").cast("decimal(18,4)"))
+        .withColumn("line_quantity", F.col("Quantity").cast("long"))
+        .withColumn("line_price", F.col("UnitPrice").cast("decimal(18,4)"))
         .withColumn("invoice_time", invoice_time("InvoiceDate"))
     )
 

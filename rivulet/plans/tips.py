@@ -304,11 +304,12 @@ def age_report(
     return aged.select("partition", "offset", "user_id", "text", "date", "diff_days", "diff_years")
 
 
-def quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Records that cannot be used, with the first reason; valid records continue parsed.
+def quarantine_run(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """Validate the topic stream: returns ``(valid parsed tips, rejected records)``.
 
-    Runs as a stream: each micro-batch writes its rejected records to a quarantine folder and
-    its valid records, parsed, to the output folder.
+    Each micro-batch writes its rejected records, with the first reason, to a quarantine
+    folder, and its valid records, parsed, to the output folder; a replayed batch replaces
+    both.
     """
     from rivulet.operators.quality import check_tip_records
 
@@ -327,7 +328,19 @@ def quarantine(spark: SparkSession, tables: str) -> DataFrame:
             checked.unpersist()
 
     await_end(sinks.foreach_batch_sink(record_stream(spark, tables), route, f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/quarantine").drop("batch_id")
+    valid = spark.read.parquet(f"{folder}/valid").drop("batch_id")
+    rejected = spark.read.parquet(f"{folder}/quarantine").drop("batch_id")
+    return valid, rejected
+
+
+def quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Records that cannot be used, with the first reason they fail."""
+    return quarantine_run(spark, tables)[1]
+
+
+def valid_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Records that pass validation, parsed: the output that continues downstream."""
+    return quarantine_run(spark, tables)[0].select("partition", "offset", *TIP_FIELDS)
 
 
 def scored_tips(stream: DataFrame) -> DataFrame:
