@@ -18,11 +18,15 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
+    rocksdb_state: bool = False,
 ) -> SparkSession:
     """Return a session set up for these jobs: UTC clock, AQE on, no UI.
 
     ``shuffle_partitions`` also fixes the state width of stateful streams, which is frozen by
     their first checkpoint, so choose it for the cluster before the first run.
+    ``rocksdb_state`` keeps streaming state in RocksDB with changelog checkpoints: state larger
+    than executor memory stays off the JVM heap and each batch uploads only its changes. Use it
+    on clusters; for small states the default in-memory store is faster.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,6 +42,11 @@ def build_session(
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
