@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rivulet.operators.windows import flatten_window, window_of
 
@@ -36,13 +35,3 @@ def dedup_per_window(
 def drop_exact_repeats(df: DataFrame, time_column: str, delay: str) -> DataFrame:
     """Remove rows equal in every column, keeping one; the time column bounds the state."""
     return df.withWatermark(time_column, delay).dropDuplicates(df.columns)
-
-
-def drop_copies(df: DataFrame) -> DataFrame:
-    """Batch form: one row per distinct full row, nulls equal to nulls."""
-    return df.dropDuplicates(df.columns)
-
-
-def first_time(df: DataFrame, key: list[str], time_column: str) -> DataFrame:
-    """Per key, the earliest time seen."""
-    return df.groupBy(*key).agg(F.min(time_column).alias(time_column))

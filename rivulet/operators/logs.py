@@ -52,18 +52,6 @@ def positions_at(records: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
-def after_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Records at or after their partition's start offset.
-
-    ``positions`` has one row per log partition, a bound fixed by the topic and not by the
-    data volume, so it is broadcast.
-    """
-    joined = records.join(F.broadcast(positions), on="partition", how="left")
-    return joined.filter(F.col("offset") >= F.coalesce("start_offset", F.lit(0))).drop(
-        "start_offset"
-    )
-
-
 def retained(records: DataFrame, as_of: datetime, retention_ms: int) -> DataFrame:
     """Records a topic with this retention would still hold at ``as_of``; ``-1`` keeps all.
 

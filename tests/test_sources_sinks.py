@@ -96,3 +96,38 @@ def test_trigger_choices(spark):
     stream = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", "1").load()
     for trigger in (runner.AVAILABLE_NOW, runner.ONCE, 0.5, None):
         assert runner.apply_trigger(stream.writeStream.format("noop"), trigger) is not None
+
+
+def test_compaction_keeps_committed_rows_only(spark):
+    from rivulet.plans import tips
+
+    base = folder()
+    rows = spark.range(200).selectExpr("id", "CAST(id % 7 AS STRING) AS s")
+    rows.write.parquet(f"{base}/source")
+    source = spark.readStream.schema("id long, s string").parquet(f"{base}/source")
+    run = sinks.run_to_parquet(source.repartition(40), f"{base}/sink")
+    # A file a live sink has written but not yet committed must not be compacted.
+    spark.range(5).selectExpr("id", "'late' AS s").coalesce(1).write.parquet(f"{base}/uncommitted")
+    import glob
+    import shutil
+
+    stray = glob.glob(f"{base}/uncommitted/*.parquet")[0]
+    shutil.copy(stray, f"{run.output}/part-stray.parquet")
+    compacted = tips.compact(spark, run.output, f"{base}/compacted")
+    assert sorted(r["id"] for r in compacted.collect()) == list(range(200))
+    assert len(glob.glob(f"{base}/compacted/*.parquet")) == 1
+    assert spark.read.parquet(run.output).count() == 200
+
+
+def test_live_growth_and_run_control(spark, small_tables):
+    from rivulet.plans import tips
+
+    samples = tips.live_growth(spark, small_tables, poll_seconds=0.2).collect()
+    counts = [r["rows"] for r in samples]
+    assert counts == sorted(counts) and counts[-1] > 0
+    stopped = [r["rows"] for r in samples if r["phase"] == "stopped"]
+    assert len(set(stopped)) == 1 and stopped[0] == counts[-1]
+    reports = tips.run_control(spark, small_tables).collect()
+    assert {r["query"] for r in reports} == {"parse_tips", "count_windows"}
+    assert not any(r["active"] for r in reports)
+    assert not spark.streams.active
