@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet import schemas
+from rivulet.functions.dates import utc_day
 from rivulet.functions.records import decode_text
 from rivulet.tables import read_table, stream_table
 
@@ -88,4 +89,4 @@ def decoded(records: DataFrame) -> DataFrame:
 
 def with_receive_day(records: DataFrame) -> DataFrame:
     """Add ``day``: the UTC date of the record timestamp as ``yyyyMMdd`` text."""
-    return records.withColumn("day", F.date_format("timestamp", "yyyyMMdd"))
+    return records.withColumn("day", utc_day("timestamp"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.dates import utc_instant
+
 
 def rate_stream(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
     """``timestamp, value`` counting up from 0."""
@@ -12,8 +14,8 @@ def rate_stream(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
 
 
 def counter_from_events(events: DataFrame) -> DataFrame:
-    """Numbered events as a counter: ``value`` is the event id, ``timestamp`` its time (the
-    earliest, if an id repeats), each id once."""
+    """Numbered events as a counter: ``value`` is the event id, ``timestamp`` its time read as
+    UTC (the earliest, if an id repeats), each id once."""
     return events.groupBy(F.col("event_id").alias("value")).agg(
-        F.min(F.col("ts").cast("timestamp")).alias("timestamp")
+        F.min(utc_instant("ts")).alias("timestamp")
     ).select("timestamp", "value")
