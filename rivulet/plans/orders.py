@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rivulet import schemas
 from rivulet.functions.records import (
     parse_order_items,
+    unique_records,
     unique_stream_offsets,
     unique_stream_records,
 )
@@ -130,3 +131,22 @@ def latest_status(spark: SparkSession, tables: str) -> DataFrame:
 
     await_end(sinks.foreach_batch_sink(latest, merge, f"{folder}/checkpoint", output_mode="update"))
     return read_keyed(spark, table)
+
+
+def item_orphans(spark: SparkSession, tables: str, duration: str = "1 hour") -> DataFrame:
+    """Item records whose order id never appears in the order feed, per window of receive
+    time: ``window_start, window_end, orphans``. Records with no order id are not counted.
+
+    The feed's order ids are reduced to distinct keys before the anti-join, so the join
+    shuffles one row per order rather than every status event.
+    """
+    items = unique_records(read_table(spark, tables, ITEM_LOG_TABLE))
+    parsed = parse_order_items(items).filter(F.col("order_id").isNotNull())
+    known = read_table(spark, tables, FEED_TABLE).select("order_id").distinct()
+    orphans = parsed.join(known, on="order_id", how="left_anti")
+    counted = orphans.groupBy(F.window("receive_time", duration).alias("window")).agg(
+        F.count(F.lit(1)).alias("orphans")
+    )
+    return counted.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "orphans"
+    )
