@@ -30,15 +30,16 @@ def partial_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.partial_upsert(read_table(spark, tables, MUTATIONS)).select(*COLUMNS)
 
 
-def table_state(spark: SparkSession, tables: str) -> DataFrame:
-    """The table after the full mutation log, merged one micro-batch at a time.
+def merge_mutations(spark: SparkSession, mutations: DataFrame, folder: str) -> DataFrame:
+    """Merge a stream of mutations into the keyed table kept under ``folder``, one micro-batch
+    at a time, and return the table as it stands when the stream has drained.
 
     A streaming aggregation keeps each id's merge buffer as state; each batch emits the ids it
-    changed, and those rows replace their keys in the table (a deleted id is removed).
+    changed, and those rows replace their keys in the table (a deleted id is removed). Rerunning
+    with the same ``folder`` resumes from its checkpoint.
     """
-    folder = job_folder(spark, "animal_table_state")
     table = f"{folder}/table"
-    buffers = keyed.state_buffer(stream_table(spark, tables, MUTATIONS, schemas.ANIMAL_MUTATION))
+    buffers = keyed.state_buffer(mutations)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = keyed.finish_rows(batch)
@@ -48,9 +49,16 @@ def table_state(spark: SparkSession, tables: str) -> DataFrame:
     return read_keyed(spark, table).select(*COLUMNS)
 
 
-def keyed_export(spark: SparkSession, tables: str) -> DataFrame:
-    """Export the current table to Parquet, replacing any earlier export; read it back."""
-    path = f"{job_folder(spark, 'animal_export')}/animals"
+def table_state(spark: SparkSession, tables: str) -> DataFrame:
+    """The table after the full mutation log, merged one micro-batch at a time."""
+    mutations = stream_table(spark, tables, MUTATIONS, schemas.ANIMAL_MUTATION)
+    return merge_mutations(spark, mutations, job_folder(spark, "animal_table_state"))
+
+
+def keyed_export(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Export the current table to Parquet at ``path``, replacing any earlier export there;
+    read it back."""
+    path = path or f"{job_folder(spark, 'animal_export')}/animals"
     export_parquet(keyed.table_state(read_table(spark, tables, MUTATIONS)), path)
     return spark.read.parquet(path)
 

@@ -110,18 +110,18 @@ def feed_dedup(spark: SparkSession, tables: str, delay: str = "1 hour") -> DataF
     return spark.read.parquet(run.output)
 
 
-def latest_status(spark: SparkSession, tables: str) -> DataFrame:
-    """A keyed table of each order's latest status, merged per micro-batch.
+def merge_latest_status(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+    """Keep the keyed table of each order's latest status under ``folder``, merged per
+    micro-batch, and return it once the stream has drained.
 
     A streaming aggregation keeps, per order, the event with the greatest receive time (ties:
-    greatest status, null lowest); in update mode each batch emits the orders it changed, and
-    those rows replace their keys in the table.
+    greatest status, null lowest), so a late event with an older time never replaces a newer
+    one; in update mode each batch emits the orders it changed, and those rows replace their
+    keys in the table.
     """
-    folder = job_folder(spark, "order_status_latest")
     table = f"{folder}/table"
     latest = (
-        feed_stream(spark, tables)
-        .groupBy("order_id")
+        feed.groupBy("order_id")
         .agg(F.max(F.struct("order_receive_time", "order_status")).alias("_last"))
         .select("order_id", "_last.order_status", "_last.order_receive_time")
     )
@@ -133,6 +133,13 @@ def latest_status(spark: SparkSession, tables: str) -> DataFrame:
     return read_keyed(spark, table)
 
 
+def latest_status(spark: SparkSession, tables: str) -> DataFrame:
+    """A keyed table of each order's latest status, merged per micro-batch."""
+    return merge_latest_status(
+        spark, feed_stream(spark, tables), job_folder(spark, "order_status_latest")
+    )
+
+
 def item_orphans(spark: SparkSession, tables: str, duration: str = "1 hour") -> DataFrame:
     """Item records whose order id never appears in the order feed, per window of receive
     time: ``window_start, window_end, orphans``. Records with no order id are not counted.

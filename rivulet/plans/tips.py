@@ -7,6 +7,7 @@ which a record may be stored twice. Rows equal in topic, partition and offset ar
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ TOPIC_TABLE = "tip_log"
 TIP_FIELDS = [f.name for f in schemas.TIP]
 SINK_COLUMNS = ["partition", "offset", "user_id", "text", "date", "compliment_count"]
 UTC = timezone.utc
+log = logging.getLogger(__name__)
 
 
 def records(spark: SparkSession, tables: str) -> DataFrame:
@@ -379,6 +381,7 @@ def recency_routing(
                 part = routed.filter(F.col("recency") == label)
                 sinks.write_batch(part, f"{folder}/{label}", batch_id)
                 counts[label] = part.count()
+            log.info("batch %s: %s recent and %s old tips written", batch_id, counts["recent"], counts["old"])
             report = spark.createDataFrame(
                 [(batch_id, counts["recent"], counts["old"])], "batch_id long, recent long, old long"
             )
@@ -446,12 +449,19 @@ def write_modes(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("partition", "offset", *TIP_FIELDS, "mode")
 
 
-def compact(spark: SparkSession, source: str, target: str, target_file_bytes: int = 128 << 20) -> DataFrame:
+def compact(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    target_file_bytes: int = 128 << 20,
+    view: str | None = None,
+) -> DataFrame:
     """Compact the committed files of a Parquet sink folder into ``target``.
 
     Reading the folder honours its commit log, so only committed files count. The output has at
     most ceil(input bytes / ``target_file_bytes``) files; the input is left intact, and the row
-    count of the new folder is checked against the input before it is returned for readers.
+    count of the new folder is checked against the input before readers switch: the ``view``
+    name, if given, is pointed at the compacted folder only after the check passes.
     """
     rows = spark.read.parquet(source)
     jvm = spark.sparkContext._jvm
@@ -466,6 +476,8 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
     expected, written = rows.count(), compacted.count()
     if expected != written:
         raise RuntimeError(f"compaction of {source} wrote {written} rows, expected {expected}")
+    if view:
+        register_live_table(spark, view, target)
     return compacted
 
 

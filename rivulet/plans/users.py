@@ -60,8 +60,9 @@ def lookup_in(spark: SparkSession, tables: str, keys: Iterable[int] | None = Non
     return lookups.in_list(table, KEY, keys)
 
 
-def export(spark: SparkSession, tables: str) -> DataFrame:
-    """Export the user table to Parquet, replacing an earlier export; read it back."""
-    path = f"{job_folder(spark, 'user_export')}/users"
+def export(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Export the user table to Parquet at ``path``, replacing an earlier export there; read
+    it back."""
+    path = path or f"{job_folder(spark, 'user_export')}/users"
     export_parquet(users(spark, tables), path)
     return spark.read.parquet(path)
