@@ -306,12 +306,15 @@ def age_report(
     return aged.select("partition", "offset", "user_id", "text", "date", "diff_days", "diff_years")
 
 
-def quarantine_run(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+def quarantine_run(
+    spark: SparkSession, tables: str, max_files_per_trigger: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Validate the topic stream: returns ``(valid parsed tips, rejected records)``.
 
     Each micro-batch writes its rejected records, with the first reason, to a quarantine
     folder, and its valid records, parsed, to the output folder; a replayed batch replaces
-    both.
+    both. The batch is persisted for its two writes, so ``max_files_per_trigger`` bounds the
+    first batch of a large backlog.
     """
     from rivulet.operators.quality import check_tip_records
 
@@ -329,7 +332,8 @@ def quarantine_run(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFra
         finally:
             checked.unpersist()
 
-    await_end(sinks.foreach_batch_sink(record_stream(spark, tables), route, f"{folder}/checkpoint"))
+    stream = record_stream(spark, tables, max_files_per_trigger)
+    await_end(sinks.foreach_batch_sink(stream, route, f"{folder}/checkpoint"))
     valid = spark.read.parquet(f"{folder}/valid").drop("batch_id")
     rejected = spark.read.parquet(f"{folder}/quarantine").drop("batch_id")
     return valid, rejected
@@ -366,10 +370,15 @@ def score_bands(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def recency_routing(
-    spark: SparkSession, tables: str, as_of: date = date(2024, 3, 15), recent_days: int = 2000
+    spark: SparkSession,
+    tables: str,
+    as_of: date = date(2024, 3, 15),
+    recent_days: int = 2000,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Route each micro-batch of scored tips to a recent or an old dataset and report both
-    counts; a replayed batch replaces its own output."""
+    counts; a replayed batch replaces its own output. The batch is persisted for its writes
+    and counts, so ``max_files_per_trigger`` bounds the first batch of a large backlog."""
     folder = job_folder(spark, "tip_recency")
     columns = ["partition", "offset", "text", "score", "date", "recency"]
 
@@ -389,7 +398,7 @@ def recency_routing(
         finally:
             routed.unpersist()
 
-    stream = scored_tips(record_stream(spark, tables))
+    stream = scored_tips(record_stream(spark, tables, max_files_per_trigger))
     await_end(sinks.foreach_batch_sink(stream, route, f"{folder}/checkpoint"))
     recent = spark.read.parquet(f"{folder}/recent").select(*columns)
     old = spark.read.parquet(f"{folder}/old").select(*columns)

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from rivulet.streaming.runner import AVAILABLE_NOW, apply_trigger, await_end
 
@@ -149,12 +148,9 @@ def run_collecting_batches(
 def last_emitted(spark: SparkSession, output: str, key: list[str]) -> DataFrame:
     """For an update-mode run: per key, the row of the latest batch that emitted it."""
     emitted = spark.read.parquet(output)
-    latest = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return (
-        emitted.withColumn("_rank", F.row_number().over(latest))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank", "batch_id")
-    )
+    values = [c for c in emitted.columns if c not in key and c != "batch_id"]
+    latest = emitted.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
+    return latest.select(*key, *[F.col(f"_row.{v}").alias(v) for v in values])
 
 
 def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
