@@ -51,7 +51,7 @@ def window_counts(
     counted = df.groupBy(window_of(time_column, duration, slide).alias("window")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    return flatten_window(counted)
+    return flatten_window(counted).select("window_start", "window_end", "count")
 
 
 def distinct_per_window(

@@ -128,16 +128,14 @@ def distinct_users_per_window(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _count_stream(spark, tables, duration, slide=None, watermark=None):
+    """Records per window of the topic stream. With a watermark, copies are removed under it;
+    without one (complete mode keeps every row), copies are removed exactly by offset."""
     raw = stream_archive(spark, tables, TOPIC_TABLE)
     if watermark:
-        raw = raw.withWatermark("timestamp", watermark)
-        unique = unique_stream_records(raw)
+        unique = unique_stream_records(raw.withWatermark("timestamp", watermark))
     else:
         unique = unique_stream_offsets(raw)
-    counted = unique.groupBy(windows.window_of("timestamp", duration, slide).alias("window")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return windows.flatten_window(counted).select("window_start", "window_end", "count")
+    return windows.window_counts(unique, "timestamp", duration, slide)
 
 
 def window_count_complete(spark: SparkSession, tables: str) -> DataFrame:
@@ -172,6 +170,7 @@ def sliding_count(spark: SparkSession, tables: str, delay: str = "2 minutes") ->
 
 
 def _user_stream(spark, tables, delay):
+    """User and receive time of each record, copies removed under a ``delay`` watermark."""
     raw = stream_archive(spark, tables, TOPIC_TABLE).withWatermark("timestamp", delay)
     unique = unique_stream_records(raw)
     return parse_tips(unique, ["partition", "offset", "timestamp"]).select(
@@ -181,18 +180,14 @@ def _user_stream(spark, tables, delay):
 
 def dedup_user_time(spark: SparkSession, tables: str, delay: str = "1 day") -> DataFrame:
     """One record per user and receive time; state kept for ``delay``."""
-    users = _user_stream(spark, tables, delay)
-    unique = users.dropDuplicates(["user_id", "timestamp"])
+    unique = dedup.dedup_key_time(_user_stream(spark, tables, delay), ["user_id"], "timestamp")
     run = sinks.run_to_parquet(unique, job_folder(spark, "tip_dedup_user_time"))
     return spark.read.parquet(run.output).select("user_id", "timestamp", "partition", "offset")
 
 
 def _dedup_windows(spark, tables, name, duration, delay, slide=None):
     users = _user_stream(spark, tables, delay)
-    windowed = users.withColumn("window", windows.window_of("timestamp", duration, slide)).drop(
-        "timestamp"
-    )
-    unique = windows.flatten_window(windowed.dropDuplicates(["user_id", "window"]))
+    unique = dedup.dedup_per_window(users, ["user_id"], "timestamp", duration, slide=slide)
     run = sinks.run_to_parquet(unique, job_folder(spark, name))
     return spark.read.parquet(run.output).select(
         "user_id", "window_start", "window_end", "partition", "offset"

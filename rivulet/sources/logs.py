@@ -11,7 +11,6 @@ import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet import schemas
 from rivulet.functions.dates import utc_day
