@@ -245,8 +245,10 @@ def archive_daily(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_from_offset(spark: SparkSession, tables: str, start: int | dict[int, int] = 10) -> DataFrame:
-    """Stream the topic from an inclusive start offset in each partition."""
-    stream = logs.from_offsets(record_stream(spark, tables), start)
+    """Stream the topic from an inclusive start offset in each partition. The offset filter
+    comes before copies are removed, so skipped records never reach the dedup state."""
+    raw = stream_archive(spark, tables, TOPIC_TABLE)
+    stream = unique_stream_offsets(logs.from_offsets(raw, start))
     run = sinks.run_to_parquet(decoded(stream), job_folder(spark, "tip_from_offset"))
     return spark.read.parquet(run.output)
 
@@ -261,7 +263,8 @@ def stream_latest(
     """
     positions = logs.positions_at(read_archive(spark, tables, TOPIC_TABLE), started)
     start = {row["partition"]: row["start_offset"] for row in positions.collect()}
-    stream = logs.from_offsets(record_stream(spark, tables), start)
+    raw = stream_archive(spark, tables, TOPIC_TABLE)
+    stream = unique_stream_offsets(logs.from_offsets(raw, start))
     run = sinks.run_to_parquet(decoded(stream), job_folder(spark, "tip_latest"))
     return spark.read.parquet(run.output)
 
