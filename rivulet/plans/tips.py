@@ -24,6 +24,7 @@ from rivulet.functions.records import (
     unique_stream_records,
 )
 from rivulet.operators import dedup, logs, transforms, windows
+from rivulet.operators.quality import check_tip_records
 from rivulet.session import job_folder
 from rivulet.sources.logs import (
     decoded,
@@ -33,7 +34,7 @@ from rivulet.sources.logs import (
     with_receive_day,
 )
 from rivulet.streaming import sinks
-from rivulet.streaming.runner import await_end
+from rivulet.streaming.runner import await_end, stop_all, wait_loop
 from rivulet.streaming.tables import register_live_table
 
 TOPIC_TABLE = "tip_log"
@@ -314,8 +315,6 @@ def quarantine_run(
     both. The batch is persisted for its two writes, so ``max_files_per_trigger`` bounds the
     first batch of a large backlog.
     """
-    from rivulet.operators.quality import check_tip_records
-
     folder = job_folder(spark, "tip_quarantine")
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -383,12 +382,15 @@ def recency_routing(
     def route(batch: DataFrame, batch_id: int) -> None:
         routed = transforms.recency(batch, as_of, recent_days).select(*columns).persist()
         try:
-            counts = {}
             for label in ("recent", "old"):
-                part = routed.filter(F.col("recency") == label)
-                sinks.write_batch(part, f"{folder}/{label}", batch_id)
-                counts[label] = part.count()
-            log.info("batch %s: %s recent and %s old tips written", batch_id, counts["recent"], counts["old"])
+                sinks.write_batch(routed.filter(F.col("recency") == label), f"{folder}/{label}", batch_id)
+            counts = {"recent": 0, "old": 0}
+            for row in routed.groupBy("recency").count().collect():
+                if row["recency"] in counts:
+                    counts[row["recency"]] = row["count"]
+            log.info(
+                "batch %s: %s recent and %s old tips written", batch_id, counts["recent"], counts["old"]
+            )
             report = spark.createDataFrame(
                 [(batch_id, counts["recent"], counts["old"])], "batch_id long, recent long, old long"
             )
@@ -539,8 +541,6 @@ def run_control(spark: SparkSession, tables: str, poll_seconds: float = 1.0) ->
     Returns one row per progress report: query, batch id, input rows, state rows, and whether
     the query was still active when last seen.
     """
-    from rivulet.streaming.runner import stop_all, wait_loop
-
     folder = job_folder(spark, "tip_run_control")
     parse = sinks.parquet_sink(
         parse_tips(record_stream(spark, tables)),
