@@ -54,10 +54,13 @@ def items_parse(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(run.output)
 
 
-def stream_static_join(spark: SparkSession, tables: str) -> DataFrame:
-    """Each order event joined to the rows of the static order-items table with its order id."""
+def stream_static_join(spark: SparkSession, tables: str, salt_buckets: int = 1) -> DataFrame:
+    """Each order event joined to the rows of the static order-items table with its order id.
+    ``salt_buckets`` spreads a hot order id over that many tasks."""
     items = read_table(spark, tables, ITEMS_TABLE).select("order_id", "order_item_id", "product_id")
-    joined = joins.stream_static_join(feed_stream(spark, tables), items, "order_id")
+    joined = joins.stream_static_join(
+        feed_stream(spark, tables), items, "order_id", salt_buckets=salt_buckets
+    )
     selected = joined.select(
         "order_id",
         "order_status",
@@ -70,7 +73,7 @@ def stream_static_join(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(run.output)
 
 
-def _windowed(spark, tables, how, duration, delay):
+def _windowed(spark, tables, how, duration, delay, salt_buckets=1):
     orders = feed_stream(spark, tables).select("order_id", "order_receive_time")
     items = item_stream(spark, tables, watermark=delay).select(
         "order_id", "order_item_id", "product_id", "receive_time"
@@ -83,16 +86,22 @@ def _windowed(spark, tables, how, duration, delay):
         right_time="receive_time",
         duration=duration,
         how=how,
+        salt_buckets=salt_buckets,
     )
     run = sinks.run_to_parquet(joined.select(*JOIN_COLUMNS), job_folder(spark, f"order_{how}_join"))
     return spark.read.parquet(run.output)
 
 
 def stream_inner_join(
-    spark: SparkSession, tables: str, duration: str = "10 minutes", delay: str = "10 minutes"
+    spark: SparkSession,
+    tables: str,
+    duration: str = "10 minutes",
+    delay: str = "10 minutes",
+    salt_buckets: int = 1,
 ) -> DataFrame:
-    """Order events joined to item records of the same order in the same window."""
-    return _windowed(spark, tables, "inner", duration, delay)
+    """Order events joined to item records of the same order in the same window.
+    ``salt_buckets`` splits a hot order's join state over that many partitions."""
+    return _windowed(spark, tables, "inner", duration, delay, salt_buckets)
 
 
 def stream_left_join(

@@ -103,3 +103,29 @@ def test_left_join_releases_unmatched_after_watermark(spark):
     run = sinks.run_to_parquet(joined, folder())
     rows = {r["k"]: r["matched"] for r in spark.read.parquet(run.output).collect()}
     assert rows == {"a": "a", "b": None}
+
+
+def test_salted_inner_join_equals_plain_join(spark, tables):
+    from rivulet.plans import orders
+
+    from collections import Counter
+
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    assert rows(orders.stream_inner_join(spark, tables, salt_buckets=4)) == rows(
+        orders.stream_inner_join(spark, tables)
+    )
+    assert rows(orders.stream_static_join(spark, tables, salt_buckets=4)) == rows(
+        orders.stream_static_join(spark, tables)
+    )
+
+
+def test_hot_key_spreads_over_salt_buckets(spark):
+    from rivulet.operators.joins import SALT, salt_sides
+
+    hot = spark.range(3000).selectExpr("'k' AS key", "id")
+    other = spark.createDataFrame([("k", "v")], "key string, v string")
+    spread, copies = salt_sides(hot, other, 8)
+    assert spread.select(SALT).distinct().count() == 8
+    assert spread.join(copies, ["key", SALT]).count() == 3000
