@@ -72,3 +72,13 @@ def test_keyed_merge_is_idempotent_per_batch(spark):
     gone = spark.createDataFrame([(1, None)], "k int, v string")
     merge_changes(gone, table, ["k"], 2, keep=gone["v"].isNotNull())
     assert sorted(tuple(r) for r in read_keyed(spark, table).collect()) == [(2, "B"), (3, "c")]
+
+
+def test_empty_change_batch_writes_no_version(spark):
+    from rivulet.streaming.tables import latest_version
+
+    table = os.path.join(folder(), "table")
+    merge_changes(spark.createDataFrame([(1, "a")], "k int, v string"), table, ["k"], 0)
+    merge_changes(spark.createDataFrame([], "k int, v string"), table, ["k"], 1)
+    assert latest_version(spark, table).endswith("version=0")
+    assert [tuple(r) for r in read_keyed(spark, table).collect()] == [(1, "a")]
