@@ -1,4 +1,4 @@
-"""The counting-stream lesson: keep even values and label round ones."""
+"""Counting streams: keep even values and label multiples of ten."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ from rivulet.tables import read_table
 
 USERS = "user_profiles"
 KEY = "user_id"
-# Two user ids looked up by the original lesson; kept as the default list's fixed members.
+# Two fixed example user ids that the default lookup list always includes.
 EXAMPLE_KEYS = (3884632855, 3562535987)
 
 
