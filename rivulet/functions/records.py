@@ -56,14 +56,19 @@ def parse_order_items(records: DataFrame) -> DataFrame:
     return parsed.select("partition", "offset", *names, "receive_time")
 
 
-def unique_records(records: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def unique_records(records: DataFrame) -> DataFrame:
     """One row per record of a batch read of an archived log.
 
-    An archive may hold a record twice; rows equal in topic, partition and offset are copies.
-    The aggregation is partial first, so each task ships one row per key it saw.
+    An archive may hold a record twice, and rows equal in topic, partition and offset are
+    copies, identical in every column. Removing exact duplicates of the selected columns
+    therefore removes the copies, and Spark does it with a hash aggregate, partially in each
+    task before the shuffle. A distinct cannot drop columns after it, so select the columns a
+    job needs first, keeping the record key.
     """
-    keys = keys or [k for k in RECORD_KEY if k in records.columns]
-    return records.dropDuplicates(keys)
+    missing = [k for k in RECORD_KEY if k not in records.columns]
+    if missing:
+        raise ValueError(f"record key columns missing: {missing}")
+    return records.distinct()
 
 
 def unique_stream_records(

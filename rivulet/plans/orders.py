@@ -15,6 +15,7 @@ from rivulet.functions.records import (
     unique_records,
     unique_stream_offsets,
     unique_stream_records,
+    with_parsed,
 )
 from rivulet.operators import dedup, joins
 from rivulet.session import job_folder
@@ -156,10 +157,12 @@ def item_orphans(spark: SparkSession, tables: str, duration: str = "1 hour") ->
     The feed's order ids are reduced to distinct keys before the anti-join, so the join
     shuffles one row per order rather than every status event.
     """
-    items = unique_records(read_table(spark, tables, ITEM_LOG_TABLE))
-    parsed = parse_order_items(items).filter(F.col("order_id").isNotNull())
+    raw = read_table(spark, tables, ITEM_LOG_TABLE).withColumnRenamed("timestamp", "receive_time")
+    keyed = ["topic", "partition", "offset", "receive_time"]
+    parsed = with_parsed(raw, schemas.ORDER_ITEM, keyed).select(*keyed, "order_id")
+    items = unique_records(parsed).filter(F.col("order_id").isNotNull())
     known = read_table(spark, tables, FEED_TABLE).select("order_id").distinct()
-    orphans = parsed.join(known, on="order_id", how="left_anti")
+    orphans = items.join(known, on="order_id", how="left_anti")
     counted = orphans.groupBy(F.window("receive_time", duration).alias("window")).agg(
         F.count(F.lit(1)).alias("orphans")
     )

@@ -44,9 +44,16 @@ UTC = timezone.utc
 log = logging.getLogger(__name__)
 
 
-def records(spark: SparkSession, tables: str) -> DataFrame:
-    """Each record of the topic once, as a bounded table."""
-    return unique_records(read_archive(spark, tables, TOPIC_TABLE))
+RECORD_KEY = ["topic", "partition", "offset"]
+
+
+def records(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
+    """Each record of the topic once, as a bounded table of the record key plus ``columns``
+    (default: every column)."""
+    raw = read_archive(spark, tables, TOPIC_TABLE)
+    if columns is not None:
+        raw = raw.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
+    return unique_records(raw)
 
 
 def record_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None):
@@ -55,15 +62,19 @@ def record_stream(spark: SparkSession, tables: str, max_files_per_trigger: int |
 
 
 def parsed_tips(
-    spark: SparkSession, tables: str, extra: list[str] | None = None
+    spark: SparkSession,
+    tables: str,
+    extra: list[str] | None = None,
+    fields: list[str] | None = None,
 ) -> DataFrame:
-    """Each record once, parsed. Copies are identical rows, so the value is parsed before the
-    copies are removed: the shuffle then carries only the parsed fields a job reads (Catalyst
-    prunes the JSON schema to them), not the raw message bytes."""
+    """Each record once, parsed: ``partition, offset``, the record columns in ``extra``, then
+    the tip ``fields`` (default: all five). Copies are identical rows, so the value is parsed
+    and the needed fields selected before the copies are removed: the shuffle then carries only
+    those fields (Catalyst prunes the JSON schema to them), not the raw message bytes."""
     raw = read_archive(spark, tables, TOPIC_TABLE)
-    keys = ["topic", "partition", "offset"]
-    parsed = parse_tips(raw, [*keys, *(extra or [])])
-    return unique_records(parsed, keys).drop("topic")
+    parsed = parse_tips(raw, [*RECORD_KEY, *(extra or [])])
+    kept = parsed.select(*RECORD_KEY, *(extra or []), *(fields or TIP_FIELDS))
+    return unique_records(kept).drop("topic")
 
 
 # ---------------------------------------------------------------- bounded reads of the topic
@@ -71,12 +82,12 @@ def parsed_tips(
 
 def batch_read(spark: SparkSession, tables: str) -> DataFrame:
     """The whole topic once as a table: partition, offset, timestamp, key and value as text."""
-    return decoded(records(spark, tables))
+    return decoded(records(spark, tables, ["timestamp", "key", "value"]))
 
 
 def offset_range(spark: SparkSession, tables: str, end: int | dict[int, int] = 10) -> DataFrame:
     """Per partition, records from the earliest offset up to the exclusive ``end``."""
-    raw = read_archive(spark, tables, TOPIC_TABLE)
+    raw = read_archive(spark, tables, TOPIC_TABLE).drop("timestampType")
     return decoded(unique_records(logs.before_offsets(raw, end)))
 
 
@@ -109,19 +120,19 @@ def late(spark: SparkSession, tables: str, delay_minutes: float = 10) -> DataFra
 
 def window_assign(spark: SparkSession, tables: str) -> DataFrame:
     """Every record with its 2-minute tumbling window of receive time."""
-    rows = records(spark, tables).select("partition", "offset", "timestamp")
+    rows = records(spark, tables, ["timestamp"]).select("partition", "offset", "timestamp")
     return windows.assign_windows(rows, "timestamp", "2 minutes")
 
 
 def sliding_assign(spark: SparkSession, tables: str) -> DataFrame:
     """Every record with both of its 1-minute windows sliding every 30 seconds."""
-    rows = records(spark, tables).select("partition", "offset", "timestamp")
+    rows = records(spark, tables, ["timestamp"]).select("partition", "offset", "timestamp")
     return windows.assign_windows(rows, "timestamp", "1 minute", "30 seconds")
 
 
 def distinct_users_per_window(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct users and records in each 2-minute window of receive time."""
-    tips = parsed_tips(spark, tables, ["timestamp"]).select("timestamp", "user_id")
+    tips = parsed_tips(spark, tables, ["timestamp"], ["user_id"])
     return windows.distinct_per_window(tips, "timestamp", "2 minutes", "user_id")
 
 
@@ -301,7 +312,8 @@ def age_report(
     spark: SparkSession, tables: str, as_of: date = date(2024, 3, 15)
 ) -> DataFrame:
     """Each tip's age in days and calendar years as of ``as_of``."""
-    aged = transforms.age_report(parsed_tips(spark, tables), as_of)
+    tips = parsed_tips(spark, tables, fields=["user_id", "text", "date"])
+    aged = transforms.age_report(tips, as_of)
     return aged.select("partition", "offset", "user_id", "text", "date", "diff_days", "diff_years")
 
 
