@@ -129,3 +129,23 @@ def test_hot_key_spreads_over_salt_buckets(spark):
     spread, copies = salt_sides(hot, other, 8)
     assert spread.select(SALT).distinct().count() == 8
     assert spread.join(copies, ["key", SALT]).count() == 3000
+
+
+def test_window_state_stays_bounded_over_days(spark, tables):
+    from rivulet.functions.records import unique_stream_records
+    from rivulet.plans import tips
+    from rivulet.sources.logs import stream_archive_folder, with_receive_day
+
+    archive = f"{folder()}/archive"
+    with_receive_day(tips.records(spark, tables)).write.partitionBy("day").parquet(archive)
+    days = spark.read.parquet(archive).select("day").distinct().count()
+    stream = stream_archive_folder(spark, archive, max_files_per_trigger=1).withWatermark(
+        "timestamp", "1 minute"
+    )
+    counts = windows.window_counts(unique_stream_records(stream), "timestamp", "2 minutes")
+    run = sinks.run_to_parquet(counts, folder())
+    emitted = spark.read.parquet(run.output).count()
+    progress = run.query.recentProgress
+    assert len(progress) >= days
+    peak = max(op["numRowsTotal"] for p in progress for op in p["stateOperators"])
+    assert emitted > 1000 and peak < emitted / 10
