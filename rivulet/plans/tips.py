@@ -241,6 +241,27 @@ def restartable_parse(spark: SparkSession, archive: str, folder: str) -> sinks.S
     return sinks.run_to_parquet(parse_tips(stream), folder)
 
 
+def delivery_batches(
+    spark: SparkSession, archive: str, folder: str, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """Replay an archive folder as a throttled stream and record which micro-batch delivered
+    each record: ``partition, offset, batch_id``.
+
+    The file source throttles by files, so an archive laid out as files of at most n
+    consecutive offsets, written in offset order, is replayed at most n records per file per
+    trigger, as a topic read with ``maxOffsetsPerTrigger`` would be. Each batch overwrites its
+    own folder, so a replayed batch keeps its id and adds nothing.
+    """
+    stream = unique_stream_offsets(stream_archive_folder(spark, archive, max_files_per_trigger))
+
+    def tag(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch.select("partition", "offset"), f"{folder}/output", batch_id)
+
+    await_end(sinks.foreach_batch_sink(stream, tag, f"{folder}/checkpoint"))
+    delivered = spark.read.parquet(f"{folder}/output")
+    return delivered.select("partition", "offset", F.col("batch_id").cast("long").alias("batch_id"))
+
+
 def parquet_stream_sink(spark: SparkSession, tables: str) -> DataFrame:
     """The parsed tips as an append-only Parquet folder, read back through its commit log."""
     run = parse_to_sink(record_stream(spark, tables), job_folder(spark, "tip_parquet_sink"))

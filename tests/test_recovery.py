@@ -82,3 +82,44 @@ def test_empty_change_batch_writes_no_version(spark):
     merge_changes(spark.createDataFrame([], "k int, v string"), table, ["k"], 1)
     assert latest_version(spark, table).endswith("version=0")
     assert [tuple(r) for r in read_keyed(spark, table).collect()] == [(1, "a")]
+
+
+def test_throttled_replay_delivers_at_most_n_records_per_batch(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from rivulet.plans import tips
+
+    # A made-up two-partition archive, laid out as files of at most 5 consecutive offsets.
+    archive = folder()
+    schema = pa.schema(
+        [("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
+         ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())]
+    )
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    number = 0
+    for first in range(0, 23, 5):
+        for partition, size in ((0, 23), (1, 12)):
+            offsets = [o for o in range(first, first + 5) if o < size]
+            if not offsets:
+                continue
+            rows = [
+                {"key": None, "value": b"{}", "topic": "tips", "partition": partition, "offset": o,
+                 "timestamp": start + dt.timedelta(seconds=o), "timestampType": 0}
+                for o in offsets
+            ]
+            path = os.path.join(archive, f"part-{number:03d}.parquet")
+            pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+            os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+            number += 1
+    tagged = tips.delivery_batches(spark, archive, folder()).collect()
+    assert sorted((r["partition"], r["offset"]) for r in tagged) == [(0, o) for o in range(23)] + [(1, o) for o in range(12)]
+    per_batch = {}
+    for r in tagged:
+        per_batch[r["batch_id"]] = per_batch.get(r["batch_id"], 0) + 1
+    assert max(per_batch.values()) <= 5 and min(per_batch) == 0
+    for partition in (0, 1):
+        ids = [r["batch_id"] for r in sorted((r for r in tagged if r["partition"] == partition), key=lambda r: r["offset"])]
+        assert ids == sorted(ids)
