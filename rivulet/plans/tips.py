@@ -56,7 +56,9 @@ def records(spark: SparkSession, tables: str, columns: list[str] | None = None)
     return unique_records(raw)
 
 
-def record_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None):
+def record_stream(
+    spark: SparkSession, tables: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The topic as a stream, each record once (copies dropped exactly, late records kept)."""
     return unique_stream_offsets(stream_archive(spark, tables, TOPIC_TABLE, max_files_per_trigger))
 

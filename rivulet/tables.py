@@ -25,7 +25,7 @@ def stream_table(
     """Stream the files of table ``name`` found in ``folder``.
 
     A file stream source needs a directory, so the folder is watched and only files named
-    ``<name>.parquet`` are taken; a later file with that name in a subfolder is not picked up.
+    ``<name>.parquet`` are taken.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
