@@ -149,3 +149,28 @@ def test_window_state_stays_bounded_over_days(spark, tables):
     assert len(progress) >= days
     peak = max(op["numRowsTotal"] for p in progress for op in p["stateOperators"])
     assert emitted > 1000 and peak < emitted / 10
+
+
+def test_join_state_is_evicted_behind_the_watermark(spark, tables):
+    from rivulet.plans import orders
+
+    feed = orders.feed_stream(spark, tables).select("order_id", "order_receive_time")
+    items = orders.item_stream(spark, tables, watermark="10 minutes").select(
+        "order_id", "order_item_id", "product_id", "receive_time"
+    )
+    joined = joins.windowed_join(
+        feed.withWatermark("order_receive_time", "10 minutes"),
+        items,
+        "order_id",
+        "order_receive_time",
+        "receive_time",
+        "10 minutes",
+        how="left",
+    )
+    run = sinks.run_to_parquet(joined, folder())
+    state = [
+        {op["operatorName"]: op["numRowsTotal"] for op in p["stateOperators"]}
+        for p in run.query.recentProgress
+    ]
+    assert state[-1]["symmetricHashJoin"] < state[0]["symmetricHashJoin"] / 10
+    assert state[-1]["dedupe"] < state[0]["dedupe"] / 10
