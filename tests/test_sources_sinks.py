@@ -131,3 +131,19 @@ def test_live_growth_and_run_control(spark, small_tables):
     assert {r["query"] for r in reports} == {"parse_tips", "count_windows"}
     assert not any(r["active"] for r in reports)
     assert not spark.streams.active
+
+
+def test_command_line_runs_a_job(spark, small_tables):
+    from rivulet.__main__ import jobs, main
+
+    listed = jobs()
+    assert "tips.window_count_update" in listed and "orders.feed_stream" not in listed
+    out = f"{folder()}/out"
+    assert main(["users.lookup_between", small_tables, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == users_between(spark, small_tables)
+
+
+def users_between(spark, tables):
+    from rivulet.plans import users
+
+    return users.lookup_between(spark, tables).count()
