@@ -174,3 +174,16 @@ def test_join_state_is_evicted_behind_the_watermark(spark, tables):
     ]
     assert state[-1]["symmetricHashJoin"] < state[0]["symmetricHashJoin"] / 10
     assert state[-1]["dedupe"] < state[0]["dedupe"] / 10
+
+
+def test_progress_summary_reports_rows_and_late_drops(spark):
+    from rivulet.streaming.runner import progress_summary
+
+    stream = stream_batches(spark, write_batches(BATCHES))
+    counts = windows.window_counts(stream, "t", "2 minutes", watermark="1 minute")
+    run = sinks.run_to_parquet(counts, folder())
+    summary = progress_summary(run.query)
+    assert summary["input_rows"] == 7
+    assert summary["batches"] >= 4
+    assert summary["rows_dropped_by_watermark"] >= 1
+    assert summary["peak_state_rows"] >= 2
