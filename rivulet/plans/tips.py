@@ -529,19 +529,25 @@ def compact(
 
 
 def live_growth(
-    spark: SparkSession, tables: str, poll_seconds: float = 0.5, trigger_seconds: float = 0.2
+    spark: SparkSession,
+    tables: str,
+    poll_seconds: float = 0.5,
+    trigger_seconds: float = 0.2,
+    batches: int = 5,
 ) -> DataFrame:
     """Watch a named live table grow while its stream runs, then stay fixed after it stops.
 
-    The topic is first archived in daily folders (:func:`archive_daily`); that archive is then
-    streamed one file per micro-batch into a live table, whose row count is read by SQL
-    between micro-batches. Returns the samples: ``sample``, ``phase`` (``running`` or
-    ``stopped``), ``rows``.
+    The topic is first archived in daily folders; that archive is then streamed into a live
+    table in about ``batches`` micro-batches (a file limit per trigger), and the table's row
+    count is read by SQL between micro-batches. Returns the samples: ``sample``, ``phase``
+    (``running`` or ``stopped``), ``rows``.
     """
     folder = job_folder(spark, "tip_live_growth")
     archive = f"{folder}/archive"
     with_receive_day(records(spark, tables)).write.partitionBy("day").parquet(archive)
-    stream = unique_stream_offsets(stream_archive_folder(spark, archive, max_files_per_trigger=1))
+    files = len(spark.read.parquet(archive).inputFiles())
+    per_trigger = max(1, -(-files // batches))
+    stream = unique_stream_offsets(stream_archive_folder(spark, archive, per_trigger))
     live = parse_tips(stream).select(*SINK_COLUMNS)
     sink = f"{folder}/live"
     query = sinks.parquet_sink(live, sink, f"{folder}/checkpoint", trigger=trigger_seconds)
@@ -556,8 +562,9 @@ def live_growth(
 
     while query.isActive:
         sample("running")
-        progress = query.lastProgress
-        if progress and progress["numInputRows"] == 0 and query.status["isDataAvailable"] is False:
+        status = query.status
+        drained = not status["isDataAvailable"] and not status["isTriggerActive"]
+        if query.lastProgress is not None and drained:
             break
         query.awaitTermination(poll_seconds)
     query.stop()
