@@ -508,12 +508,8 @@ def compact(
     name, if given, is pointed at the compacted folder only after the check passes.
     """
     rows = spark.read.parquet(source)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in rows.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    sizes = spark.read.format("binaryFile").load(rows.inputFiles()).select("length")
+    total = sizes.agg(F.sum("length")).first()[0] or 0
     files = max(1, -(-total // target_file_bytes))
     rows.coalesce(files).write.mode("error").parquet(target)
     compacted = spark.read.parquet(target)
