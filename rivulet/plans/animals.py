@@ -45,7 +45,8 @@ def merge_mutations(spark: SparkSession, mutations: DataFrame, folder: str) -> D
         rows = keyed.finish_rows(batch)
         merge_changes(rows, table, ["id"], batch_id, keep=keyed.is_live(), columns=COLUMNS)
 
-    await_end(sinks.foreach_batch_sink(buffers, merge, f"{folder}/checkpoint", output_mode="update"))
+    checkpoint = f"{folder}/checkpoint"
+    await_end(sinks.foreach_batch_sink(buffers, merge, checkpoint, output_mode="update"))
     return read_keyed(spark, table).select(*COLUMNS)
 
 

@@ -167,5 +167,7 @@ def item_orphans(spark: SparkSession, tables: str, duration: str = "1 hour") ->
         F.count(F.lit(1)).alias("orphans")
     )
     return counted.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "orphans"
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "orphans",
     )

@@ -105,7 +105,7 @@ def retention(
     as_of: datetime = datetime(2024, 3, 15, tzinfo=UTC),
 ) -> DataFrame:
     """Records a topic with ``retention_ms`` would still hold at ``as_of``."""
-    raw = read_archive(spark, tables, TOPIC_TABLE).select("topic", "partition", "offset", "timestamp")
+    raw = read_archive(spark, tables, TOPIC_TABLE).select(*RECORD_KEY, "timestamp")
     kept = unique_records(logs.retained(raw, as_of, retention_ms))
     return kept.select("partition", "offset", "timestamp")
 
@@ -279,7 +279,9 @@ def archive_daily(spark: SparkSession, tables: str) -> DataFrame:
     return archive.select("partition", "offset", "key", "value", "timestamp", "day")
 
 
-def stream_from_offset(spark: SparkSession, tables: str, start: int | dict[int, int] = 10) -> DataFrame:
+def stream_from_offset(
+    spark: SparkSession, tables: str, start: int | dict[int, int] = 10
+) -> DataFrame:
     """Stream the topic from an inclusive start offset in each partition. The offset filter
     comes before copies are removed, so skipped records never reach the dedup state."""
     raw = stream_archive(spark, tables, TOPIC_TABLE)
@@ -418,16 +420,16 @@ def recency_routing(
         routed = transforms.recency(batch, as_of, recent_days).select(*columns).persist()
         try:
             for label in ("recent", "old"):
-                sinks.write_batch(routed.filter(F.col("recency") == label), f"{folder}/{label}", batch_id)
+                part = routed.filter(F.col("recency") == label)
+                sinks.write_batch(part, f"{folder}/{label}", batch_id)
             counts = {"recent": 0, "old": 0}
             for row in routed.groupBy("recency").count().collect():
                 if row["recency"] in counts:
                     counts[row["recency"]] = row["count"]
-            log.info(
-                "batch %s: %s recent and %s old tips written", batch_id, counts["recent"], counts["old"]
-            )
+            recent, old = counts["recent"], counts["old"]
+            log.info("batch %s: %s recent and %s old tips written", batch_id, recent, old)
             report = spark.createDataFrame(
-                [(batch_id, counts["recent"], counts["old"])], "batch_id long, recent long, old long"
+                [(batch_id, recent, old)], "batch_id long, recent long, old long"
             )
             report.write.mode("overwrite").parquet(f"{folder}/counts/batch={batch_id}")
         finally:

@@ -36,7 +36,9 @@ def kafka_options(
         starting if isinstance(starting, str) else offsets_option(topic, starting)
     )
     if ending is not None:
-        options["endingOffsets"] = ending if isinstance(ending, str) else offsets_option(topic, ending)
+        options["endingOffsets"] = (
+            ending if isinstance(ending, str) else offsets_option(topic, ending)
+        )
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return options
