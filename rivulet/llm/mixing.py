@@ -107,7 +107,7 @@ def mix_sources(
     share: float = 1.0,
     max_repeats: int = 3,
     block_words: int = 64,
-    shard_words: int = 1 << 22,
+    shard_words: int = 1 << 20,
     seed: int = 7,
 ) -> DataFrame:
     """Choose how many words of every document go into the mix.
