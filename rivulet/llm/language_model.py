@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.storage import saved
-from rivulet.llm.words import mixed, split_words, word_hashes
+from rivulet.llm.words import coded_words, mixed, split_words, word_hashes
 
 #: Stands for the end of a text. No word is empty, so no word has this hash.
 END = word_hashes(pa.array([""]))[0]
@@ -35,15 +35,29 @@ _BINS = 64  # of each estimate's logarithm, a quarter of a decade each
 
 
 class Tokens(NamedTuple):
-    """Token hashes of a batch of texts end to end, each text closed by END."""
+    """Tokens of a batch of texts end to end, each text closed by END.
 
-    hashes: np.ndarray
+    ``codes`` are the tokens' places in ``distinct``, which has their hashes.
+    """
+
+    distinct: np.ndarray
+    codes: np.ndarray
     counts: np.ndarray
 
+    def pieces(self, most: int = 1 << 19) -> Iterator[tuple[slice, Tokens]]:
+        """Runs of whole texts with about ``most`` tokens, and the texts they are."""
+        ends = np.cumsum(self.counts)
+        cuts = np.flatnonzero(np.diff((ends - 1) // most)) + 1
+        for first, last in zip([0, *cuts], [*cuts, len(ends)], strict=True):
+            if last > first:
+                codes = self.codes[ends[first] - self.counts[first] : ends[last - 1]]
+                yield slice(first, last), Tokens(self.distinct, codes, self.counts[first:last])
+
 
 def read_tokens(texts: pa.Array) -> Tokens:
     words = split_words(texts)
-    return Tokens(np.insert(word_hashes(words.values), words.ends, END), words.counts + 1)
+    distinct, codes = coded_words(words.values)
+    return Tokens(np.append(distinct, END), np.insert(codes, words.ends, len(distinct)), words.counts + 1)
 
 
 class Model(NamedTuple):
@@ -64,7 +78,7 @@ class Model(NamedTuple):
 
     def bigrams_of(self, tokens: Tokens) -> np.ndarray:
         """Context class and token class in one number; a text begins after an END."""
-        classes = self.class_of(tokens.hashes)
+        classes = self.class_of(tokens.distinct)[tokens.codes]
         before = np.concatenate([classes[:1], classes[:-1]])
         before[np.cumsum(tokens.counts) - tokens.counts] = self.class_of(np.array([END]))[0]
         return before << np.uint32(16) | classes
@@ -132,14 +146,18 @@ def count_tokens(training: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts = np.unique(read_tokens(batch.column("body")).hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
+            tokens = read_tokens(batch.column("body"))
+            counts = np.bincount(tokens.codes, minlength=len(tokens.distinct))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tokens.distinct.view(np.int64)).filter(pa.array(counts > 0)), pa.array(counts[counts > 0])],
+                ["word", "count"],
+            )
 
     counted = training.select("body").mapInArrow(run, "word long, count long")
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def fit(training: DataFrame, vocabulary: int = VOCABULARY, frequent: int = 1 << 20, part_tokens: int = 1_500_000) -> Model:
+def fit(training: DataFrame, vocabulary: int = VOCABULARY, frequent: int = 1 << 18, part_tokens: int = 1_500_000) -> Model:
     """Count all tokens and bigrams of the texts in ``body`` and learn the mixture weights.
 
     The model holds at most ``vocabulary`` tokens, and the bigrams that make up at least one in
@@ -222,13 +240,21 @@ def _held_out(model: Model, bins, rare) -> tuple[np.ndarray, np.ndarray, np.ndar
     return np.concatenate(buckets), np.concatenate(estimates), np.concatenate(counts)
 
 
+def _token_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, Tokens]]:
+    """Ids, training flags and tokens of a bounded number of tokens at a time."""
+    for batch in batches:
+        training = batch.column("training").to_numpy(zero_copy_only=False)
+        for rows, tokens in read_tokens(batch.column("body")).pieces():
+            yield batch.column("id")[rows], training[rows], tokens
+
+
 def score_texts(
     docs: DataFrame,
     in_training: Column,
     id_column: str = "doc_id",
     text_column: str = "text",
     vocabulary: int = VOCABULARY,
-    frequent: int = 1 << 20,
+    frequent: int = 1 << 18,
     part_tokens: int = 1_500_000,
 ) -> DataFrame:
     """Score every document, learning from those for which ``in_training`` holds.
@@ -251,31 +277,31 @@ def score_texts(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sum up what the model settles, and send the other tokens to the part that owns them."""
-        for batch in batches:
-            model, tokens = known.value, read_tokens(batch.column("body"))
+        for ids, training, tokens in _token_pieces(batches):
+            model = known.value
             keys = model.bigrams_of(tokens)
             contexts, classes = keys >> np.uint32(16), keys & np.uint32(0xFFFF)
             found, after = model.known_bigrams(keys)
             rare = classes == 0
             ready = found & ~rare
             counts = np.where(rare, 0, model.class_counts[classes])
-            owner = np.repeat(np.arange(len(batch)), tokens.counts)
+            owner = np.repeat(np.arange(len(ids)), tokens.counts)
             score = model.log_probability(contexts[ready], after[ready], np.ones(ready.sum()), counts[ready])
             sums = [
                 tokens.counts,
-                np.bincount(owner[~rare], minlength=len(batch)),
-                np.bincount(owner[~rare], weights=model.base(counts[~rare]), minlength=len(batch)),
-                np.bincount(owner[ready], weights=score, minlength=len(batch)),
+                np.bincount(owner[~rare], minlength=len(ids)),
+                np.bincount(owner[~rare], weights=model.base(counts[~rare]), minlength=len(ids)),
+                np.bincount(owner[ready], weights=score, minlength=len(ids)),
             ]
-            training = batch.column("training").to_numpy(zero_copy_only=False)
-            first = int(tokens.hashes[0] % np.uint64(parts)) if len(batch) else 0
-            rows = [(first, 0, np.arange(len(batch)), np.ones(len(batch)), np.stack(sums, 1).astype(float), b"")]
-            for kind, chosen, line in ((1, ~rare & ~ready, keys), (2, rare, tokens.hashes)):
+            first = int(tokens.distinct[tokens.codes[0]] % np.uint64(parts))
+            rows = [(first, 0, np.arange(len(ids)), np.ones(len(ids)), np.stack(sums, 1).astype(float), b"")]
+            for kind, chosen, line in ((1, ~rare & ~ready, keys), (2, rare, None)):
                 at = np.flatnonzero(chosen)
-                for part, own in _parts(line[at], parts):
+                line = tokens.distinct[tokens.codes[at]] if line is None else line[at]
+                for part, own in _parts(line, parts):
                     texts, lengths = np.unique(owner[at[own]], return_counts=True)
-                    rows.append((part, kind, texts, lengths, line[at[own]], contexts[at[own]].astype(np.uint16) if kind == 2 else b""))
-            ids = batch.column("id")
+                    before = contexts[at[own]].astype(np.uint16) if kind == 2 else b""
+                    rows.append((part, kind, texts, lengths, line[own], before))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([r[0] for r in rows], pa.int32()),

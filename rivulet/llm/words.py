@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,13 +42,35 @@ def split_words(texts: pa.Array, strip: str = "") -> Words:
     return Words(values.filter(filled), before[ends])
 
 
-def word_hashes(values: pa.Array) -> np.ndarray:
-    """64-bit hash of every word; each distinct word of the batch is hashed once."""
+def coded_words(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the distinct words, and for every word its place among them."""
     coded = values.dictionary_encode()
     distinct = np.fromiter(
         map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary)
     )
-    return distinct[coded.indices.to_numpy()]
+    return distinct, coded.indices.to_numpy()
+
+
+def word_hashes(values: pa.Array) -> np.ndarray:
+    """64-bit hash of every word; each distinct word of the batch is hashed once."""
+    distinct, codes = coded_words(values)
+    return distinct[codes]
+
+
+def pieces(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20, max_rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of bounded text size, so that arrays made from them stay small.
+
+    A text is never cut; one that is larger than ``max_bytes`` has a slice of its own.
+    """
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+    start = held = 0
+    for row, size in enumerate(sizes.tolist()):
+        if row > start and (held + size > max_bytes or row - start == max_rows):
+            yield batch.slice(start, row - start)
+            start, held = row, 0
+        held += size
+    if len(batch) > start:
+        yield batch.slice(start)
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:

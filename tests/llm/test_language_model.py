@@ -54,8 +54,8 @@ def test_probabilities_of_all_next_tokens_sum_to_one(spark):
     docs = spark.createDataFrame([(t,) for t in texts], "body string")
     model = fit(docs, vocabulary=30)
     assert model.words.size == 30 and abs(model.weights.sum(axis=1) - 1).max() < 1e-9
-    hashes = read_tokens(pa.array(texts)).hashes
-    tokens, counts = np.unique(hashes, return_counts=True)
+    read = read_tokens(pa.array(texts))
+    tokens, counts = read.distinct, np.bincount(read.codes)
     classes = model.class_of(tokens)
     share = np.where(classes == 0, counts / model.class_counts[0], 1)
     for context in range(31):
