@@ -23,6 +23,19 @@ def decode_text(column: str | Column) -> Column:
     return col.cast("string")
 
 
+def is_json_object(text: Column) -> Column:
+    """True if the text is exactly one JSON object; null or false otherwise.
+
+    The JSON reader ignores what follows a value, so the text is read as the only element of a
+    list and as the only field of an object: nothing but a single object fits both.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    fields = "map<string,string>"
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{fields}>", strict)
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v {fields}", strict)
+    return (F.size(listed) == 1) & listed[0].isNotNull() & held["v"].isNotNull()
+
+
 def parse_json(value: str | Column, schema: StructType) -> Column:
     """Parse message bytes as JSON by a declared schema.
 
@@ -31,7 +44,8 @@ def parse_json(value: str | Column, schema: StructType) -> Column:
     text.
     """
     col = F.col(value) if isinstance(value, str) else value
-    return F.from_json(decode_text(col), schema)
+    text = decode_text(col)
+    return F.from_json(F.when(is_json_object(text), text), schema, {"allowSingleQuotes": "false"})
 
 
 def with_parsed(records: DataFrame, schema: StructType, prefix: list[str]) -> DataFrame:

@@ -17,6 +17,8 @@ def _per_partition(offsets: int | Mapping[int, int]) -> tuple[Column, int, int]:
     largest bounds (plain literals that Parquet can use to skip row groups)."""
     if isinstance(offsets, int):
         return F.lit(offsets).cast("long"), offsets, offsets
+    if not offsets:  # a topic without records has no partitions: no row meets a null bound
+        return F.lit(None).cast("long"), 0, 0
     pairs = []
     for partition, bound in sorted(offsets.items()):
         pairs += [F.lit(int(partition)), F.lit(int(bound)).cast("long")]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.dates import invoice_time
+from rivulet.functions.records import is_json_object
 
 # Accepted text shapes for invoice numbers; \z so that a trailing newline does not pass.
 WHOLE_NUMBER = r"^-?[0-9]+\z"
@@ -25,7 +26,8 @@ def invoice_checks() -> list[tuple[str, Column]]:
     quantity = F.col("Quantity")
     price = F.col("UnitPrice")
     return [
-        ("quantity", quantity.isNull() | ~quantity.rlike(WHOLE_NUMBER)),
+        # more digits than a whole number holds can't be typed either
+        ("quantity", quantity.try_cast("long").isNull() | ~quantity.rlike(WHOLE_NUMBER)),
         ("price", price.isNull() | ~price.rlike(DECIMAL)),
         ("date", invoice_time("InvoiceDate").isNull()),
     ]
@@ -65,7 +67,7 @@ def check_tip_records(records: DataFrame) -> DataFrame:
         first_failure(
             [
                 ("empty", F.col("value").isNull() | (F.octet_length(F.col("value")) == 0)),
-                ("malformed", F.json_object_keys(text).isNull()),
+                ("malformed", ~F.coalesce(is_json_object(text), F.lit(False))),
                 ("no_user", F.coalesce(user_type, F.lit("")) != "STRING"),
             ]
         ),

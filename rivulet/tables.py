@@ -24,10 +24,10 @@ def stream_table(
 ) -> DataFrame:
     """Stream the files of table ``name`` found in ``folder``.
 
-    A file stream source needs a directory, so the folder is watched and only files named
-    ``<name>.parquet`` are taken.
+    A file stream source takes a folder or a pattern, not the path of one file. The pattern here
+    matches just the table's own path, whether that is a file or a folder of many files.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(table_path(folder, name)[:-1] + "[t]")
