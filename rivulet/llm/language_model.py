@@ -20,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -240,12 +241,21 @@ def _held_out(model: Model, bins, rare) -> tuple[np.ndarray, np.ndarray, np.ndar
     return np.concatenate(buckets), np.concatenate(estimates), np.concatenate(counts)
 
 
-def _token_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, Tokens]]:
-    """Ids, training flags and tokens of a bounded number of tokens at a time."""
+#: Columns of what a part found for the texts of a piece.
+_SETTLED = ["piece", "kind", "ids", "texts", "line"]
+
+
+def _token_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np.ndarray, Tokens]]:
+    """Number, ids, training flags and tokens of a bounded number of tokens at a time.
+
+    A task that runs again gives its pieces the same numbers.
+    """
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
         training = batch.column("training").to_numpy(zero_copy_only=False)
         for rows, tokens in read_tokens(batch.column("body")).pieces():
-            yield batch.column("id")[rows], training[rows], tokens
+            yield number, batch.column("id")[rows], training[rows], tokens
+            number += 1
 
 
 def score_texts(
@@ -262,8 +272,7 @@ def score_texts(
     Returns the id column, ``n_tokens`` (words and one end), ``n_known`` (those that the training
     texts have), ``train_tokens``, ``base_score`` (sum of add-one unigram log10 probabilities) and
     ``score`` (log10 probability under the model). Words are white-space separated, A-Z in lower
-    case. Null and empty texts are one end. Rows that repeat an id are scored as one document, with
-    an end for each. Without training texts all tokens are unknown. Other columns are ignored.
+    case. Null and empty texts are one end. Rows that repeat an id are scored one by one. Without training texts all tokens are unknown. Other columns are ignored.
     """
     source = docs.select(
         F.col(id_column).alias("id"),
@@ -277,7 +286,7 @@ def score_texts(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sum up what the model settles, and send the other tokens to the part that owns them."""
-        for ids, training, tokens in _token_pieces(batches):
+        for piece, ids, training, tokens in _token_pieces(batches):
             model = known.value
             keys = model.bigrams_of(tokens)
             contexts, classes = keys >> np.uint32(16), keys & np.uint32(0xFFFF)
@@ -304,57 +313,71 @@ def score_texts(
                     rows.append((part, kind, texts, lengths, line[own], before))
             yield pa.RecordBatch.from_arrays(
                 [
+                    pa.array(np.full(len(rows), piece)),
                     pa.array([r[0] for r in rows], pa.int32()),
                     pa.array([r[1] for r in rows], pa.int32()),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.cumsum([0] + [len(r[2]) for r in rows]), pa.int32()),
-                        ids.take(pa.array(np.concatenate([r[2] for r in rows]))),
-                    ),
+                    pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * len(rows), pa.int32()), ids),
+                    pa.array([np.asarray(r[2], np.int32).tobytes() for r in rows], pa.binary()),
                     pa.array([np.asarray(r[3], np.int32).tobytes() for r in rows], pa.binary()),
                     pa.array([training[r[2]].tobytes() for r in rows], pa.binary()),
                     pa.array([r[4].tobytes() for r in rows], pa.binary()),
                     pa.array([bytes(r[5]) for r in rows], pa.binary()),
                 ],
-                ["part", "kind", "ids", "lengths", "training", "line", "contexts"],
+                ["piece", "part", "kind", "ids", "texts", "lengths", "training", "line", "contexts"],
             )
 
     def settle(group: pa.Table) -> pa.Table:
-        """Count the tokens that met here, and sum up each document's."""
-        model, ids, sums = known.value, [], []
-        for kind in (0, 1, 2):
+        """Count the tokens that met here, and sum them up for each text of each piece."""
+        model, settled = known.value, [group.filter(pc.equal(group["kind"], 0)).select(_SETTLED)]
+        for kind in (1, 2):
             own = group.filter(pc.equal(group["kind"], kind))
             if not len(own):
                 continue
-            joined = {name: b"".join(own[name].to_pylist()) for name in ("lengths", "training", "line", "contexts")}
-            ids.append(pa.concat_arrays([chunk.flatten() for chunk in own["ids"].chunks]))
-            if kind == 0:
-                sums.append(np.frombuffer(joined["line"], float).reshape(-1, 4))
-                continue
-            lengths = np.frombuffer(joined["lengths"], np.int32)
-            training = np.repeat(np.frombuffer(joined["training"], bool), lengths)
-            line = np.frombuffer(joined["line"], np.uint32 if kind == 1 else np.uint64)
+            lengths, training, line, contexts = (
+                np.frombuffer(b"".join(own[name].to_pylist()), form)
+                for name, form in (
+                    ("lengths", np.int32),
+                    ("training", bool),
+                    ("line", np.uint32 if kind == 1 else np.uint64),
+                    ("contexts", np.uint16),
+                )
+            )
             _, place = np.unique(line, return_inverse=True)
-            met = np.bincount(place, weights=training)[place]
-            text = np.repeat(np.arange(len(lengths)), lengths)
+            met = np.bincount(place, weights=np.repeat(training, lengths))[place]
             if kind == 1:
-                contexts, counts = line >> np.uint32(16), model.class_counts[line & np.uint32(0xFFFF)]
-                score = model.log_probability(contexts, met, np.ones(len(met)), counts)
-                zero = np.zeros(len(lengths))
-                sums.append(np.stack([zero, zero, zero, np.bincount(text, weights=score)], 1))
+                follows = model.class_counts[line & np.uint32(0xFFFF)]
+                columns = [model.log_probability(line >> np.uint32(16), met, np.ones(len(met)), follows)]
             else:
-                contexts = np.frombuffer(joined["contexts"], np.uint16)
                 _, after = model.known_bigrams(contexts.astype(np.uint32) << np.uint32(16))
                 score = model.log_probability(contexts, after, met / max(1, model.class_counts[0]), met)
-                columns = (met > 0, model.base(met), score)
-                sums.append(np.stack([np.zeros(len(lengths)), *(np.bincount(text, weights=c) for c in columns)], 1))
-        total = np.concatenate(sums)
-        return pa.table([pa.concat_arrays(ids), *(pa.array(total[:, k]) for k in range(4))], names=["id", "t", "k", "b", "s"])
+                columns = [met > 0, model.base(met), score]
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            sums = np.stack([np.bincount(text, weights=column) for column in columns], 1)
+            texts_of = np.array([len(texts) // 4 for texts in own["texts"].to_pylist()])
+            lines = [part.tobytes() for part in np.split(sums, np.cumsum(texts_of)[:-1])]
+            place = own.schema.get_field_index("line")
+            settled.append(own.set_column(place, "line", pa.array(lines, pa.binary())).select(_SETTLED))
+        return pa.concat_tables(settled)
+
+    def total(piece: pa.Table) -> pa.Table:
+        """Add up what the parts found for the texts of one piece."""
+        whole = piece.filter(pc.equal(piece["kind"], 0))
+        sums = np.frombuffer(whole["line"][0].as_py(), float).reshape(-1, 4).copy()
+        for kind, texts, line in zip(*(piece[name].to_pylist() for name in ("kind", "texts", "line")), strict=True):
+            if kind:  # rare tokens add to all sums but the number of tokens, others to the score
+                rows = np.frombuffer(texts, np.int32)
+                sums[rows, 3 if kind == 1 else 1 :] += np.frombuffer(line, float).reshape(len(rows), -1)
+        ids = pa.concat_arrays([chunk.flatten() for chunk in whole["ids"].chunks])
+        return pa.table([ids, *(pa.array(column) for column in sums.T)], names=["id", "t", "k", "b", "s"])
 
     sent = source.mapInArrow(
-        send, f"part int, kind int, ids array<{kind}>, lengths binary, training binary, line binary, contexts binary"
+        send,
+        f"piece long, part int, kind int, ids array<{kind}>, texts binary, lengths binary, training binary, "
+        "line binary, contexts binary",
     )
-    settled = sent.groupBy("part").applyInArrow(settle, f"id {kind}, t double, k double, b double, s double")
-    return settled.groupBy("id").agg(*(F.sum(name).alias(name) for name in "tkbs")).select(
+    settled = sent.groupBy("part").applyInArrow(settle, f"piece long, kind int, ids array<{kind}>, texts binary, line binary")
+    scored = settled.groupBy("piece").applyInArrow(total, f"id {kind}, t double, k double, b double, s double")
+    return scored.select(
         F.col("id").alias(id_column),
         F.col("t").cast("long").alias("n_tokens"),
         F.col("k").cast("long").alias("n_known"),
