@@ -81,6 +81,21 @@ def _apportioned(parties: DataFrame, group: list[str], weight: str, seats: str,
     return parties.groupBy(*group).applyInPandas(share_out, schema)
 
 
+def _bundled(shards: DataFrame) -> DataFrame:
+    """Add ``bundle_blocks``: the source's blocks shared out to bundles of its shards.
+
+    A source has as many bundles as a bundle has shards, so no task holds a row for every shard.
+    """
+    bundles = shards.groupBy("name", "bundle").agg(
+        F.sum("shard_size").alias("bundle_size"), F.first("source_blocks").alias("source_blocks")
+    )
+    bundles = _apportioned(bundles, ["name"], "bundle_size", "source_blocks", "bundle").select(
+        F.col("name").alias("bundle_source"), F.col("bundle").alias("bundle_no"), F.col("blocks").alias("bundle_blocks")
+    )
+    same = F.col("name").eqNullSafe(F.col("bundle_source")) & (F.col("bundle") == F.col("bundle_no"))
+    return shards.join(bundles, same).drop("bundle_source", "bundle_no")
+
+
 def _taken_before(position: Column) -> Column:
     """Words taken of a shard's first ``position`` words.
 
@@ -88,8 +103,11 @@ def _taken_before(position: Column) -> Column:
     Those are spread evenly from a seeded start; as the documents lie in seeded order, they
     are a random choice, and their number before any block is known without listing them.
     """
+
+    def chosen(blocks: Column) -> Column:
+        return F.floor((blocks * F.col("extra") + F.col("start")) / F.col("blocks_held"))
+
     block = F.floor(position / F.col("block_words"))
-    chosen = lambda k: F.floor((k * F.col("extra") + F.col("start")) / F.col("blocks_held"))
     inside = position - block * F.col("block_words")
     return (
         F.col("passes") * position
@@ -112,10 +130,10 @@ def mix_sources(
 ) -> DataFrame:
     """Choose how many words of every document go into the mix.
 
-    Blocks of ``block_words`` words are shared out to the sources, then to each source's shards,
-    by :func:`highest_quotients`. A shard lays its documents end to end in seeded order and takes
-    its quota of blocks. A source has as many shards as it needs to keep each near
-    ``shard_words``, so a large source is spread over many tasks.
+    Blocks of ``block_words`` words are shared out to the sources, then to bundles of each source's
+    shards, then to the shards, by :func:`highest_quotients`. A shard lays its documents end to end
+    in seeded order and takes its quota of blocks. A source has as many shards as it needs to keep
+    each near ``shard_words``, so a large source is spread over many tasks.
 
     Returns the id column, ``size`` (words), ``source_size``, ``target`` (of the source) and
     ``taken`` (words taken, repeats counted; at most ``max_repeats`` times the size). Null texts
@@ -143,12 +161,16 @@ def mix_sources(
     placed = sizes.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
         "id", "name", "size", "source_size", "target", "source_blocks", place.alias("place"), shard.alias("shard")
     )
-    shards = placed.groupBy("name", "shard").agg(
-        F.sum("size").alias("shard_size"), F.first("source_blocks").alias("source_blocks")
+    bundle = F.pmod("shard", F.ceil(F.sqrt(F.ceil((F.first("source_size") + 1) / shard_words))))
+    shards = saved(
+        placed.groupBy("name", "shard").agg(
+            F.sum("size").alias("shard_size"), F.first("source_blocks").alias("source_blocks"), bundle.alias("bundle")
+        ),
+        "shards",
     )
     held = F.greatest(F.ceil(F.col("shard_size") / block_words), F.lit(1)).cast("long")
     quotas = (
-        _apportioned(shards, ["name"], "shard_size", "source_blocks", "shard")
+        _apportioned(_bundled(shards), ["name", "bundle"], "shard_size", "bundle_blocks", "shard")
         .withColumn("blocks_held", held)
         .withColumn("blocks", F.least("blocks", held * max_repeats))
         .select(
