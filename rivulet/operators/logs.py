@@ -45,12 +45,12 @@ def from_offsets(records: DataFrame, start: int | Mapping[int, int], default: in
 
 
 def positions_at(records: DataFrame, moment: datetime) -> DataFrame:
-    """Per partition, the first offset after the last record stamped before ``moment`` (0 if
-    there is none): where a reader that joined at ``moment`` would start. One row per log
-    partition, so the result is as small as the partition count."""
-    before = F.when(F.col("timestamp") < F.lit(moment), F.col("offset"))
+    """Per partition, the lowest offset stamped ``moment`` or later: where a reader that joined at
+    ``moment`` would start. A partition without such a record is all backlog, and its position is
+    its end. One row per log partition, so the result is as small as the partition count."""
+    since = F.when(F.col("timestamp") >= F.lit(moment), F.col("offset"))
     return records.groupBy("partition").agg(
-        F.coalesce(F.max(before) + 1, F.lit(0).cast("long")).alias("start_offset")
+        F.coalesce(F.min(since), F.max("offset") + 1).alias("start_offset")
     )
 
 

@@ -54,6 +54,21 @@ def window_counts(
     return flatten_window(counted).select("window_start", "window_end", "count")
 
 
+def sessions(df: DataFrame, time_column: str, key: str, gap_minutes: int) -> DataFrame:
+    """Sessions of each key: rows at most ``gap_minutes`` after the key's previous row belong
+    together. Returns the key, the session's first and last time, and its rows (``count``)."""
+    session = F.session_window(time_column, f"{gap_minutes} minutes")
+    return (
+        df.groupBy(key, session)
+        .agg(
+            F.min(time_column).alias("first_time"),
+            F.max(time_column).alias("last_time"),
+            F.count(F.lit(1)).alias("count"),
+        )
+        .drop("session_window")
+    )
+
+
 def distinct_per_window(
     df: DataFrame, time_column: str, duration: str, value_column: str
 ) -> DataFrame:

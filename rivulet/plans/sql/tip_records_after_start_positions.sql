@@ -1,4 +1,4 @@
--- Records after each partition's last record stamped before 2024-03-08 (offset order).
+-- Records from each partition's lowest offset stamped 2024-03-08 or later.
 WITH records AS (
     SELECT "partition", "offset", "timestamp", key, value
     FROM (
@@ -9,7 +9,7 @@ WITH records AS (
 ),
 positions AS (
     SELECT "partition",
-        coalesce(max("offset") FILTER (WHERE "timestamp" < TIMESTAMPTZ '2024-03-08 00:00:00+00') + 1, 0)
+        coalesce(min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2024-03-08 00:00:00+00'), max("offset") + 1)
             AS start_offset
     FROM records
     GROUP BY "partition"

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
+from pyspark.sql.window import Window
 
 from rivulet import schemas
+from rivulet.functions.dates import utc_date
 from rivulet.functions.encode import json_value, null_key, struct_text_value
 from rivulet.functions.records import (
     parse_tips,
@@ -148,7 +150,7 @@ def _count_stream(spark, tables, duration, slide=None, watermark=None):
     if watermark:
         unique = unique_stream_records(raw.withWatermark("timestamp", watermark))
     else:
-        unique = unique_stream_offsets(raw)
+        unique = unique_stream_offsets(raw.select(*RECORD_KEY, "timestamp"))
     return windows.window_counts(unique, "timestamp", duration, slide)
 
 
@@ -180,6 +182,53 @@ def sliding_count(spark: SparkSession, tables: str, delay: str = "2 minutes") ->
     return sinks.last_emitted(spark, run.output, ["window_start"])
 
 
+# ------------------------------------------------------------------- activity reports
+
+
+def _field_stream(spark: SparkSession, tables: str, field: str) -> DataFrame:
+    """Receive time and one parsed field of each record that has it, streamed; only these columns
+    pass through the removal of copies."""
+    raw = stream_archive(spark, tables, TOPIC_TABLE)
+    parsed = parse_tips(raw, [*RECORD_KEY, "timestamp"]).select(*RECORD_KEY, "timestamp", field)
+    return unique_stream_offsets(parsed.filter(F.col(field).isNotNull()))
+
+
+def user_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's tips in sessions parted by more than ``gap_minutes`` without a tip.
+
+    Every batch emits all sessions (complete mode), so those still open are reported too, and a
+    late tip joins or links the sessions around it.
+    """
+    found = windows.sessions(
+        _field_stream(spark, tables, "user_id"), "timestamp", "user_id", gap_minutes
+    )
+    run = sinks.run_collecting_batches(found, job_folder(spark, "tip_user_sessions"), "complete")
+    return sinks.latest_snapshot(spark, run.output).select(
+        "user_id",
+        F.col("first_time").alias("first_tip"),
+        F.col("last_time").alias("last_tip"),
+        F.col("count").alias("tips"),
+    )
+
+
+def trending_businesses(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` businesses with the most tips on each UTC day, ties by business id.
+
+    The stream keeps a count per day and business and emits the changed ones; the ranking reads the
+    last count of each. Late tips count for their own day.
+    """
+    counts = (
+        _field_stream(spark, tables, "business_id")
+        .groupBy(utc_date("timestamp").alias("day"), "business_id")
+        .agg(F.count(F.lit(1)).alias("tips"))
+    )
+    run = sinks.run_collecting_batches(counts, job_folder(spark, "tip_trending"), "update")
+    latest = sinks.last_emitted(spark, run.output, ["day", "business_id"])
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("tips"), "business_id"))
+    ranked = latest.withColumn("rank", place).filter(F.col("rank") <= k)
+    return ranked.select("day", "rank", "business_id", "tips")
+
+
 # -------------------------------------------------------------------------- stream dedup
 
 
