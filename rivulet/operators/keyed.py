@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 VALUE_COLUMNS = ("name", "size")
 
@@ -107,6 +108,70 @@ def table_state(
     return finish_state(state_buffer(log, key, values), key, values)
 
 
+def row_history(
+    log: DataFrame,
+    key: str = "id",
+    values: tuple[str, ...] = VALUE_COLUMNS,
+    block_bits: int = 16,
+) -> DataFrame:
+    """Every version of each row: key, ``from_seq``, ``to_seq`` (null while it stands), values.
+
+    A version begins at a write that creates the row or changes a value and ends at the next write
+    that changes or deletes the row. A key's writes are handled in blocks of ``2**block_bits``
+    sequence numbers, each starting from what the blocks before it left, so a hot key spreads over
+    many tasks.
+    """
+    upsert = F.col("op") == "upsert"
+    marks = {
+        "_delete": F.when(F.col("op") == "delete", F.col("seq")),
+        "_upsert": F.when(upsert, F.col("seq")),
+        **{
+            f"_{v}": F.when(_writes(v, upsert).isNotNull(), F.struct("seq", F.col(v).alias("value")))
+            for v in values
+        },
+    }
+    writes = (
+        log.filter(F.col(key).isNotNull())
+        .select(key, "seq", F.shiftright("seq", block_bits).alias("_block"), *_named(marks))
+        .dropDuplicates([key, "seq"])
+    )
+    blocks = Window.partitionBy(key).orderBy("_block")
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    later = blocks.rowsBetween(1, Window.unboundedFollowing)
+    left = writes.groupBy(key, "_block").agg(*[F.max(m).alias(m) for m in marks])
+    left = left.select(key, "_block", *[F.max(m).over(earlier).alias(f"{m}_left") for m in marks])
+
+    in_block = Window.partitionBy(key, "_block").orderBy("seq")
+
+    def row_after(last: int) -> Column:
+        """The row once the writes up to ``last`` places from the current one are applied."""
+        seen = in_block.rowsBetween(Window.unboundedPreceding, last)
+        top = {m: F.coalesce(F.max(m).over(seen), F.col(f"{m}_left")) for m in marks}
+        floor = F.coalesce(top["_delete"], F.lit(-1).cast("long"))
+        live = F.coalesce(top["_upsert"] > floor, F.lit(False))
+        shown = [F.when(live & (top[f"_{v}"]["seq"] > floor), top[f"_{v}"]["value"]).alias(v) for v in values]
+        return F.struct(live.alias("live"), *shown)
+
+    changes = (
+        writes.join(left, [key, "_block"])
+        .select(key, "_block", "seq", row_after(-1).alias("_before"), row_after(0).alias("_row"))
+        .filter(~F.col("_before").eqNullSafe(F.col("_row")))
+    )
+    following = changes.groupBy(key, "_block").agg(F.min("seq").alias("_first"))
+    following = following.select(key, "_block", F.min("_first").over(later).alias("_following"))
+    ended = F.coalesce(F.lead("seq").over(in_block), F.col("_following"))
+    return (
+        changes.join(following, [key, "_block"])
+        .withColumn("to_seq", ended)
+        .filter("_row.live")
+        .select(key, F.col("seq").alias("from_seq"), "to_seq", *[F.col(f"_row.{v}").alias(v) for v in values])
+    )
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def cell_pivot(cells: DataFrame, families: tuple[str, ...] = VALUE_COLUMNS) -> DataFrame:
     """Wide rows from cell puts and deletes.
 

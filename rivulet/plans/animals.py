@@ -56,6 +56,11 @@ def table_state(spark: SparkSession, tables: str) -> DataFrame:
     return merge_mutations(spark, mutations, job_folder(spark, "animal_table_state"))
 
 
+def row_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every past and present version of each row, with the writes that began and ended it."""
+    return keyed.row_history(read_table(spark, tables, MUTATIONS))
+
+
 def keyed_export(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Export the current table to Parquet at ``path``, replacing any earlier export there;
     read it back."""
