@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.dates import invoice_time
 from rivulet.functions.records import is_json_object
 
+PRICE_TYPE = "decimal(38,18)"
+
 # Accepted text shapes for invoice numbers; \z so that a trailing newline does not pass.
 WHOLE_NUMBER = r"^-?[0-9]+\z"
 DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
@@ -26,9 +28,9 @@ def invoice_checks() -> list[tuple[str, Column]]:
     quantity = F.col("Quantity")
     price = F.col("UnitPrice")
     return [
-        # more digits than a whole number holds can't be typed either
+        # numbers with more digits than their type holds can't be typed either
         ("quantity", quantity.try_cast("long").isNull() | ~quantity.rlike(WHOLE_NUMBER)),
-        ("price", price.isNull() | ~price.rlike(DECIMAL)),
+        ("price", price.try_cast(PRICE_TYPE).isNull() | ~price.rlike(DECIMAL)),
         ("date", invoice_time("InvoiceDate").isNull()),
     ]
 
@@ -49,7 +51,7 @@ def typed_invoices(checked: DataFrame) -> DataFrame:
         checked.filter(F.col("reason").isNull())
         .drop("reason")
         .withColumn("line_quantity", F.col("Quantity").cast("long"))
-        .withColumn("line_price", F.col("UnitPrice").cast("decimal(18,4)"))
+        .withColumn("line_price", F.col("UnitPrice").cast(PRICE_TYPE))
         .withColumn("invoice_time", invoice_time("InvoiceDate"))
     )
 

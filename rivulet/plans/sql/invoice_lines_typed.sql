@@ -6,7 +6,7 @@ WITH timed AS (SELECT *, CASE
                 THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M')
         END AS invoice_time FROM invoice_lines)
 SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, file_name,
-    CAST(Quantity AS BIGINT) AS line_quantity, CAST(UnitPrice AS DECIMAL(18, 4)) AS line_price,
+    CAST(Quantity AS BIGINT) AS line_quantity, CAST(UnitPrice AS DECIMAL(38, 18)) AS line_price,
     timezone('UTC', invoice_time) AS invoice_time
 FROM timed
 WHERE regexp_full_match(Quantity, '-?[0-9]+')
