@@ -449,7 +449,8 @@ def score_bands(spark: SparkSession, tables: str) -> DataFrame:
 
     stream = scored_tips(record_stream(spark, tables))
     await_end(sinks.foreach_batch_sink(stream, split, f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/bands").select(*columns, "score_category")
+    banded = transforms.score_bands(stream.select(*columns)).schema  # an empty topic leaves no files
+    return spark.read.schema(banded).parquet(f"{folder}/bands").select(*columns, "score_category")
 
 
 def recency_routing(
