@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -10,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from rivulet import schemas
 
@@ -36,16 +37,39 @@ def is_json_object(text: Column) -> Column:
     return (F.size(listed) == 1) & listed[0].isNotNull() & held["v"].isNotNull()
 
 
+def _only_text(text: Column, names: list[str]) -> Column:
+    """A JSON object in which the named fields hold text or null: numbers are put in quotes, and
+    fields with other values renamed, so that a reader doesn't find them.
+
+    The JSON reader would reformat numbers and turn other values into text. Few records need a
+    change, so a cheap search comes first. The replacing patterns step over whole strings and
+    start where the last match ended, so text that looks like a field is left alone.
+    """
+    if not names:
+        return text
+    field = rf'"(?:{"|".join(re.escape(name) for name in names)})"\s*:\s*'
+    number, other = field + "-?[0-9]", field + r"[tf\[{]"
+
+    def up_to(found: str) -> str:
+        return rf'\G((?:(?!{found})(?:[^"]|"(?:[^"\\]|\\.)*+"))*+'
+
+    quoted = F.regexp_replace(text, rf"{up_to(number)}{field})(-?[0-9][0-9.eE+-]*)", '$1"$2"')
+    text = F.when(text.rlike(number), quoted).otherwise(text)
+    renamed = F.regexp_replace(text, rf'{up_to(other)})"({field[1:]})', '$1"-$2')
+    return F.when(text.rlike(other), renamed).otherwise(text)
+
+
 def parse_json(value: str | Column, schema: StructType) -> Column:
     """Parse message bytes as JSON by a declared schema.
 
     A missing, null or mistyped field is null and the row stays; a value that is not one JSON
-    object gives a struct of nulls. A number or object given for a text field keeps its JSON
-    text.
+    object gives a struct of nulls. A number given for a text field is kept as it was written.
     """
     col = F.col(value) if isinstance(value, str) else value
     text = decode_text(col)
-    return F.from_json(F.when(is_json_object(text), text), schema, {"allowSingleQuotes": "false"})
+    names = [f.name for f in schema if isinstance(f.dataType, StringType)]
+    text = F.when(is_json_object(text), _only_text(text, names))
+    return F.from_json(text, schema, {"allowSingleQuotes": "false"})
 
 
 def with_parsed(records: DataFrame, schema: StructType, prefix: list[str]) -> DataFrame:

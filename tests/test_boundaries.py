@@ -144,3 +144,19 @@ def test_late_records_across_blocks(spark):
     )
     got = sorted((r["offset"], r["behind_us"]) for r in logs.late_records(df, 60_000_000, block_size=2).collect())
     assert got == [(4, 580_000_000), (6, 790_000_000)]
+
+
+def test_text_fields_keep_numbers_as_written_and_nothing_else(spark):
+    long = "x\\u00e9" * 50_000
+    cases = [
+        ('{"user_id": 1.50, "text": 1e3, "compliment_count": 2}', "1.50", "1e3", 2),
+        ('{"user_id":true,"text":[1, "a"],"compliment_count":"2"}', None, None, None),
+        ('{"text": {"a": 1}, "user_id": -0}', "-0", None, None),
+        ('{"text": "say \\"user_id\\": 5 and \\"text\\": true", "user_id": 10.0}', "10.0", 'say "user_id": 5 and "text": true', None),
+        ('{"text": "user_id", "user_id" : null}', None, "user_id", None),
+        ('{"text": "%s", "user_id": 7.0}' % long, "7.0", "x\u00e9" * 50_000, None),
+    ]
+    df = spark.createDataFrame([(n, c[0]) for n, c in enumerate(cases)], "n int, value string")
+    parsed = df.select("n", parse_json("value", schemas.TIP).alias("j")).orderBy("n")
+    got = [tuple(r) for r in parsed.select("j.user_id", "j.text", "j.compliment_count").collect()]
+    assert got == [c[1:] for c in cases]
