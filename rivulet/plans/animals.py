@@ -47,7 +47,7 @@ def merge_mutations(spark: SparkSession, mutations: DataFrame, folder: str) -> D
 
     checkpoint = f"{folder}/checkpoint"
     await_end(sinks.foreach_batch_sink(buffers, merge, checkpoint, output_mode="update"))
-    return read_keyed(spark, table).select(*COLUMNS)
+    return read_keyed(spark, table, ["id"]).select(*COLUMNS)
 
 
 def table_state(spark: SparkSession, tables: str) -> DataFrame:

@@ -140,7 +140,7 @@ def merge_latest_status(spark: SparkSession, feed: DataFrame, folder: str) -> Da
         merge_changes(batch, table, ["order_id"], batch_id)
 
     await_end(sinks.foreach_batch_sink(latest, merge, f"{folder}/checkpoint", output_mode="update"))
-    return read_keyed(spark, table)
+    return read_keyed(spark, table, ["order_id"])
 
 
 def latest_status(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ import tempfile
 from rivulet import schemas
 from rivulet.plans import invoices
 from rivulet.streaming import sinks
-from rivulet.streaming.tables import merge_changes, read_keyed
+from rivulet.streaming.tables import live_runs, merge_changes, read_keyed
 
 
 def folder():
@@ -68,20 +68,31 @@ def test_keyed_merge_is_idempotent_per_batch(spark):
     change = spark.createDataFrame([(2, "B"), (3, "c")], "k int, v string")
     merge_changes(change, table, ["k"], 1)
     merge_changes(change, table, ["k"], 1)
-    assert sorted(tuple(r) for r in read_keyed(spark, table).collect()) == [(1, "a"), (2, "B"), (3, "c")]
+    assert sorted(tuple(r) for r in read_keyed(spark, table, ["k"]).collect()) == [(1, "a"), (2, "B"), (3, "c")]
     gone = spark.createDataFrame([(1, None)], "k int, v string")
     merge_changes(gone, table, ["k"], 2, keep=gone["v"].isNotNull())
-    assert sorted(tuple(r) for r in read_keyed(spark, table).collect()) == [(2, "B"), (3, "c")]
+    assert sorted(tuple(r) for r in read_keyed(spark, table, ["k"]).collect()) == [(2, "B"), (3, "c")]
 
 
 def test_empty_change_batch_writes_no_version(spark):
-    from rivulet.streaming.tables import latest_version
-
     table = os.path.join(folder(), "table")
     merge_changes(spark.createDataFrame([(1, "a")], "k int, v string"), table, ["k"], 0)
     merge_changes(spark.createDataFrame([], "k int, v string"), table, ["k"], 1)
-    assert latest_version(spark, table).endswith("version=0")
-    assert [tuple(r) for r in read_keyed(spark, table).collect()] == [(1, "a")]
+    assert live_runs(spark, table) == [("changes-0", 1)]
+    assert [tuple(r) for r in read_keyed(spark, table, ["k"]).collect()] == [(1, "a")]
+
+
+def test_small_batches_leave_a_large_keyed_table_in_place(spark):
+    table = os.path.join(folder(), "table")
+    merge_changes(spark.range(1000).selectExpr("id k", "'old' v"), table, ["k"], 0)
+    for batch in range(1, 8):
+        rows = spark.createDataFrame([(batch, "new"), (None, str(batch)), (500 + batch, None)], "k long, v string")
+        merge_changes(rows, table, ["k"], batch, keep=rows["v"].isNotNull())
+    runs = live_runs(spark, table)
+    assert runs[0] == ("changes-0", 1000) and len(runs) <= 4
+    got = {r["k"]: r["v"] for r in read_keyed(spark, table, ["k"]).collect()}
+    want = {k: "new" if 1 <= k <= 7 else "old" for k in range(1000) if not 501 <= k <= 507}
+    assert got == want | {None: "7"}
 
 
 def test_throttled_replay_delivers_at_most_n_records_per_batch(spark):
