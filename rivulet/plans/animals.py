@@ -50,10 +50,10 @@ def merge_mutations(spark: SparkSession, mutations: DataFrame, folder: str) -> D
     return read_keyed(spark, table, ["id"]).select(*COLUMNS)
 
 
-def table_state(spark: SparkSession, tables: str) -> DataFrame:
+def table_state(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The table after the full mutation log, merged one micro-batch at a time."""
     mutations = stream_table(spark, tables, MUTATIONS, schemas.ANIMAL_MUTATION)
-    return merge_mutations(spark, mutations, job_folder(spark, "animal_table_state"))
+    return merge_mutations(spark, mutations, folder or job_folder(spark, "animal_table_state"))
 
 
 def row_history(spark: SparkSession, tables: str) -> DataFrame:

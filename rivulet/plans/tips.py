@@ -3,6 +3,9 @@ encoding outgoing messages and Parquet sinks.
 
 The topic is read from its archive (``tip_log``): records with the Kafka source's columns, in
 which a record may be stored twice. Rows equal in topic, partition and offset are one record.
+
+Streaming jobs take ``folder``, where they keep checkpoint and output: a job started again with the
+same folder goes on where it stopped. Without one, each call starts anew in a folder of its own.
 """
 
 from __future__ import annotations
@@ -154,31 +157,40 @@ def _count_stream(spark, tables, duration, slide=None, watermark=None):
     return windows.window_counts(unique, "timestamp", duration, slide)
 
 
-def window_count_complete(spark: SparkSession, tables: str) -> DataFrame:
+def window_count_complete(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Records per 2-minute window; every batch emits all windows (complete mode)."""
     counts = _count_stream(spark, tables, "2 minutes")
-    run = sinks.run_collecting_batches(counts, job_folder(spark, "tip_window_count"), "complete")
+    folder = folder or job_folder(spark, "tip_window_count")
+    run = sinks.run_collecting_batches(counts, folder, "complete")
     return sinks.latest_snapshot(spark, run.output)
 
 
-def window_count_update(spark: SparkSession, tables: str, delay: str = "1 minute") -> DataFrame:
+def window_count_update(
+    spark: SparkSession, tables: str, delay: str = "1 minute", folder: str | None = None
+) -> DataFrame:
     """Records per 2-minute window in update mode; the last count emitted per window."""
     counts = _count_stream(spark, tables, "2 minutes", watermark=delay)
-    run = sinks.run_collecting_batches(counts, job_folder(spark, "tip_window_update"), "update")
+    folder = folder or job_folder(spark, "tip_window_update")
+    run = sinks.run_collecting_batches(counts, folder, "update")
     return sinks.last_emitted(spark, run.output, ["window_start"])
 
 
-def window_count_append(spark: SparkSession, tables: str, delay: str = "1 minute") -> DataFrame:
+def window_count_append(
+    spark: SparkSession, tables: str, delay: str = "1 minute", folder: str | None = None
+) -> DataFrame:
     """Records per 2-minute window, each emitted once after the watermark passes its end."""
     counts = _count_stream(spark, tables, "2 minutes", watermark=delay)
-    run = sinks.run_to_parquet(counts, job_folder(spark, "tip_window_append"))
+    run = sinks.run_to_parquet(counts, folder or job_folder(spark, "tip_window_append"))
     return spark.read.parquet(run.output)
 
 
-def sliding_count(spark: SparkSession, tables: str, delay: str = "2 minutes") -> DataFrame:
+def sliding_count(
+    spark: SparkSession, tables: str, delay: str = "2 minutes", folder: str | None = None
+) -> DataFrame:
     """Records per 1-minute window sliding by 30 seconds, update mode; last count per window."""
     counts = _count_stream(spark, tables, "1 minute", "30 seconds", watermark=delay)
-    run = sinks.run_collecting_batches(counts, job_folder(spark, "tip_sliding_count"), "update")
+    folder = folder or job_folder(spark, "tip_sliding_count")
+    run = sinks.run_collecting_batches(counts, folder, "update")
     return sinks.last_emitted(spark, run.output, ["window_start"])
 
 
@@ -193,7 +205,9 @@ def _field_stream(spark: SparkSession, tables: str, field: str) -> DataFrame:
     return unique_stream_offsets(parsed.filter(F.col(field).isNotNull()))
 
 
-def user_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) -> DataFrame:
+def user_sessions(
+    spark: SparkSession, tables: str, gap_minutes: int = 30, folder: str | None = None
+) -> DataFrame:
     """Each user's tips in sessions parted by more than ``gap_minutes`` without a tip.
 
     Every batch emits all sessions (complete mode), so those still open are reported too, and a
@@ -202,7 +216,8 @@ def user_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) -> Da
     found = windows.sessions(
         _field_stream(spark, tables, "user_id"), "timestamp", "user_id", gap_minutes
     )
-    run = sinks.run_collecting_batches(found, job_folder(spark, "tip_user_sessions"), "complete")
+    folder = folder or job_folder(spark, "tip_user_sessions")
+    run = sinks.run_collecting_batches(found, folder, "complete")
     return sinks.latest_snapshot(spark, run.output).select(
         "user_id",
         F.col("first_time").alias("first_tip"),
@@ -211,7 +226,9 @@ def user_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) -> Da
     )
 
 
-def trending_businesses(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+def trending_businesses(
+    spark: SparkSession, tables: str, k: int = 10, folder: str | None = None
+) -> DataFrame:
     """The ``k`` businesses with the most tips on each UTC day, ties by business id.
 
     The stream keeps a count per day and business and emits the changed ones; the ranking reads the
@@ -222,7 +239,8 @@ def trending_businesses(spark: SparkSession, tables: str, k: int = 10) -> DataFr
         .groupBy(utc_date("timestamp").alias("day"), "business_id")
         .agg(F.count(F.lit(1)).alias("tips"))
     )
-    run = sinks.run_collecting_batches(counts, job_folder(spark, "tip_trending"), "update")
+    folder = folder or job_folder(spark, "tip_trending")
+    run = sinks.run_collecting_batches(counts, folder, "update")
     latest = sinks.last_emitted(spark, run.output, ["day", "business_id"])
     place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("tips"), "business_id"))
     ranked = latest.withColumn("rank", place).filter(F.col("rank") <= k)
@@ -241,39 +259,49 @@ def _user_stream(spark, tables, delay):
     )
 
 
-def dedup_user_time(spark: SparkSession, tables: str, delay: str = "1 day") -> DataFrame:
+def dedup_user_time(
+    spark: SparkSession, tables: str, delay: str = "1 day", folder: str | None = None
+) -> DataFrame:
     """One record per user and receive time; state kept for ``delay``."""
     unique = dedup.dedup_key_time(_user_stream(spark, tables, delay), ["user_id"], "timestamp")
-    run = sinks.run_to_parquet(unique, job_folder(spark, "tip_dedup_user_time"))
+    run = sinks.run_to_parquet(unique, folder or job_folder(spark, "tip_dedup_user_time"))
     return spark.read.parquet(run.output).select("user_id", "timestamp", "partition", "offset")
 
 
-def _dedup_windows(spark, tables, name, duration, delay, slide=None):
+def _dedup_windows(spark, tables, name, duration, delay, slide=None, folder=None):
     users = _user_stream(spark, tables, delay)
     unique = dedup.dedup_per_window(users, ["user_id"], "timestamp", duration, slide=slide)
-    run = sinks.run_to_parquet(unique, job_folder(spark, name))
+    run = sinks.run_to_parquet(unique, folder or job_folder(spark, name))
     return spark.read.parquet(run.output).select(
         "user_id", "window_start", "window_end", "partition", "offset"
     )
 
 
-def dedup_tumbling(spark: SparkSession, tables: str, delay: str = "1 minute") -> DataFrame:
+def dedup_tumbling(
+    spark: SparkSession, tables: str, delay: str = "1 minute", folder: str | None = None
+) -> DataFrame:
     """One record per user per 2-minute window; window state evicted behind the watermark."""
-    return _dedup_windows(spark, tables, "tip_dedup_tumbling", "2 minutes", delay)
+    return _dedup_windows(
+        spark, tables, "tip_dedup_tumbling", "2 minutes", delay, folder=folder
+    )
 
 
-def dedup_sliding(spark: SparkSession, tables: str, delay: str = "2 minutes") -> DataFrame:
+def dedup_sliding(
+    spark: SparkSession, tables: str, delay: str = "2 minutes", folder: str | None = None
+) -> DataFrame:
     """One record per user per sliding 1-minute window; a record may survive in both."""
-    return _dedup_windows(spark, tables, "tip_dedup_sliding", "1 minute", delay, "30 seconds")
+    return _dedup_windows(
+        spark, tables, "tip_dedup_sliding", "1 minute", delay, "30 seconds", folder
+    )
 
 
 # ------------------------------------------------------------------- parsing and sinks
 
 
-def parse_records(spark: SparkSession, tables: str) -> DataFrame:
+def parse_records(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The topic read as a stream into typed tip columns plus partition and offset."""
     parsed = parse_tips(record_stream(spark, tables))
-    run = sinks.run_to_parquet(parsed, job_folder(spark, "tip_parse_records"))
+    run = sinks.run_to_parquet(parsed, folder or job_folder(spark, "tip_parse_records"))
     return spark.read.parquet(run.output).select("partition", "offset", *TIP_FIELDS)
 
 
@@ -313,34 +341,39 @@ def delivery_batches(
     return delivered.select("partition", "offset", F.col("batch_id").cast("long").alias("batch_id"))
 
 
-def parquet_stream_sink(spark: SparkSession, tables: str) -> DataFrame:
+def parquet_stream_sink(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The parsed tips as an append-only Parquet folder, read back through its commit log."""
-    run = parse_to_sink(record_stream(spark, tables), job_folder(spark, "tip_parquet_sink"))
+    folder = folder or job_folder(spark, "tip_parquet_sink")
+    run = parse_to_sink(record_stream(spark, tables), folder)
     return spark.read.parquet(run.output)
 
 
-def archive_daily(spark: SparkSession, tables: str) -> DataFrame:
+def archive_daily(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Archive the topic stream as Parquet in daily folders of receive date (``day``)."""
     stream = with_receive_day(record_stream(spark, tables))
-    run = sinks.run_to_parquet(stream, job_folder(spark, "tip_archive"), partition_by=["day"])
+    folder = folder or job_folder(spark, "tip_archive")
+    run = sinks.run_to_parquet(stream, folder, partition_by=["day"])
     schema = T.StructType([*schemas.LOG_RECORD.fields, T.StructField("day", T.StringType())])
     archive = spark.read.schema(schema).parquet(run.output)
     return archive.select("partition", "offset", "key", "value", "timestamp", "day")
 
 
 def stream_from_offset(
-    spark: SparkSession, tables: str, start: int | dict[int, int] = 10
+    spark: SparkSession, tables: str, start: int | dict[int, int] = 10, folder: str | None = None
 ) -> DataFrame:
     """Stream the topic from an inclusive start offset in each partition. The offset filter
     comes before copies are removed, so skipped records never reach the dedup state."""
     raw = stream_archive(spark, tables, TOPIC_TABLE)
     stream = unique_stream_offsets(logs.from_offsets(raw, start))
-    run = sinks.run_to_parquet(decoded(stream), job_folder(spark, "tip_from_offset"))
+    run = sinks.run_to_parquet(decoded(stream), folder or job_folder(spark, "tip_from_offset"))
     return spark.read.parquet(run.output)
 
 
 def stream_latest(
-    spark: SparkSession, tables: str, started: datetime = datetime(2024, 3, 8, tzinfo=UTC)
+    spark: SparkSession,
+    tables: str,
+    started: datetime = datetime(2024, 3, 8, tzinfo=UTC),
+    folder: str | None = None,
 ) -> DataFrame:
     """Stream only records after each partition's position when the job started at ``started``.
 
@@ -351,7 +384,7 @@ def stream_latest(
     start = {row["partition"]: row["start_offset"] for row in positions.collect()}
     raw = stream_archive(spark, tables, TOPIC_TABLE)
     stream = unique_stream_offsets(logs.from_offsets(raw, start))
-    run = sinks.run_to_parquet(decoded(stream), job_folder(spark, "tip_latest"))
+    run = sinks.run_to_parquet(decoded(stream), folder or job_folder(spark, "tip_latest"))
     return spark.read.parquet(run.output)
 
 
@@ -392,7 +425,10 @@ def age_report(
 
 
 def quarantine_run(
-    spark: SparkSession, tables: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables: str,
+    max_files_per_trigger: int | None = None,
+    folder: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Validate the topic stream: returns ``(valid parsed tips, rejected records)``.
 
@@ -401,7 +437,7 @@ def quarantine_run(
     both. The batch is persisted for its two writes, so ``max_files_per_trigger`` bounds the
     first batch of a large backlog.
     """
-    folder = job_folder(spark, "tip_quarantine")
+    folder = folder or job_folder(spark, "tip_quarantine")
 
     def route(batch: DataFrame, batch_id: int) -> None:
         checked = check_tip_records(batch).persist()
@@ -422,23 +458,23 @@ def quarantine_run(
     return valid, rejected
 
 
-def quarantine(spark: SparkSession, tables: str) -> DataFrame:
+def quarantine(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Records that cannot be used, with the first reason they fail."""
-    return quarantine_run(spark, tables)[1]
+    return quarantine_run(spark, tables, folder=folder)[1]
 
 
-def valid_records(spark: SparkSession, tables: str) -> DataFrame:
+def valid_records(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Records that pass validation, parsed: the output that continues downstream."""
-    return quarantine_run(spark, tables)[0].select("partition", "offset", *TIP_FIELDS)
+    return quarantine_run(spark, tables, folder=folder)[0].select("partition", "offset", *TIP_FIELDS)
 
 
 def scored_tips(stream: DataFrame) -> DataFrame:
     return transforms.with_score(parse_tips(stream))
 
 
-def score_bands(spark: SparkSession, tables: str) -> DataFrame:
+def score_bands(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """A repeatable 0-100 score and its band; each micro-batch is split into the three bands."""
-    folder = job_folder(spark, "tip_score_bands")
+    folder = folder or job_folder(spark, "tip_score_bands")
     columns = ["partition", "offset", "user_id", "text", "compliment_count", "score"]
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -459,11 +495,12 @@ def recency_routing(
     as_of: date = date(2024, 3, 15),
     recent_days: int = 2000,
     max_files_per_trigger: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Route each micro-batch of scored tips to a recent or an old dataset and report both
     counts; a replayed batch replaces its own output. The batch is persisted for its writes
     and counts, so ``max_files_per_trigger`` bounds the first batch of a large backlog."""
-    folder = job_folder(spark, "tip_recency")
+    folder = folder or job_folder(spark, "tip_recency")
     columns = ["partition", "offset", "text", "score", "date", "recency"]
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -495,7 +532,7 @@ def recency_routing(
 # ------------------------------------------------------------------- outgoing messages
 
 
-def _outgoing(spark, tables, name, render) -> DataFrame:
+def _outgoing(spark, tables, name, render, folder=None) -> DataFrame:
     tips = scored_tips(record_stream(spark, tables)).withColumnRenamed("score", "random_number")
     fields = ["user_id", "text", "date", "compliment_count", "offset", "random_number"]
     messages = tips.select(
@@ -504,18 +541,18 @@ def _outgoing(spark, tables, name, render) -> DataFrame:
         null_key().alias("key"),
         render(*fields).alias("value"),
     )
-    run = sinks.run_to_parquet(messages, job_folder(spark, name))
+    run = sinks.run_to_parquet(messages, folder or job_folder(spark, name))
     return spark.read.parquet(run.output)
 
 
-def json_encode(spark: SparkSession, tables: str) -> DataFrame:
+def json_encode(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """One outgoing JSON message per tip, null key; written to the outgoing-topic stand-in."""
-    return _outgoing(spark, tables, "tip_json_out", json_value)
+    return _outgoing(spark, tables, "tip_json_out", json_value, folder)
 
 
-def struct_text_encode(spark: SparkSession, tables: str) -> DataFrame:
+def struct_text_encode(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """One outgoing message per tip whose value is the row as bracketed text, null key."""
-    return _outgoing(spark, tables, "tip_text_out", struct_text_value)
+    return _outgoing(spark, tables, "tip_text_out", struct_text_value, folder)
 
 
 # ------------------------------------------------------------------- batch Parquet writes
