@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rivulet.functions.dates import utc_date
+
 
 def _per_partition(offsets: int | Mapping[int, int]) -> tuple[Column, int, int]:
     """An expression giving each row's partition its offset bound, plus the smallest and
@@ -65,17 +67,14 @@ def retained(records: DataFrame, as_of: datetime, retention_ms: int) -> DataFram
     return records.filter(F.col("timestamp") >= F.lit(cutoff))
 
 
-def late_records(records: DataFrame, delay_us: int, block_size: int = 1 << 16) -> DataFrame:
-    """Records stamped earlier than the greatest timestamp of the lower offsets of their
-    partition by more than ``delay_us``; ``behind_us`` is by how much.
+def _with_progress(records: DataFrame, block_size: int) -> DataFrame:
+    """Add ``ahead``: the greatest timestamp of the lower offsets of the record's partition.
 
     A running maximum over a whole log partition would put that partition in one task, so the
     offsets are cut into blocks of ``block_size``: the maximum of every earlier block comes from
     a small per-block table, and only one block at a time is ordered within a task.
     """
-    rows = records.select("partition", "offset", "timestamp").withColumn(
-        "_block", F.floor(F.col("offset") / block_size)
-    )
+    rows = records.withColumn("_block", F.floor(F.col("offset") / block_size))
     blocks = rows.groupBy("partition", "_block").agg(F.max("timestamp").alias("_block_max"))
     earlier_blocks = Window.partitionBy("partition").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
@@ -88,27 +87,44 @@ def late_records(records: DataFrame, delay_us: int, block_size: int = 1 << 16) -
     )
     ranked = rows.withColumn("_in_block", F.max("timestamp").over(earlier_rows))
     joined = ranked.join(blocks, on=["partition", "_block"], how="left")
-    ahead = F.greatest(F.col("_in_block"), F.col("_before_block"))
-    behind = F.unix_micros(ahead) - F.unix_micros(F.col("timestamp"))
-    return (
-        joined.withColumn("behind_us", behind)
-        .filter(F.col("behind_us") > delay_us)
-        .select("partition", "offset", "timestamp", "behind_us")
+    return joined.withColumn("ahead", F.greatest("_in_block", "_before_block")).drop(
+        "_block", "_in_block", "_before_block"
     )
 
 
+def late_records(records: DataFrame, delay_us: int, block_size: int = 1 << 16) -> DataFrame:
+    """Records stamped earlier than the greatest timestamp of the lower offsets of their
+    partition by more than ``delay_us``; ``behind_us`` is by how much."""
+    rows = _with_progress(records.select("partition", "offset", "timestamp"), block_size)
+    behind = F.unix_micros("ahead") - F.unix_micros("timestamp")
+    return rows.withColumn("behind_us", behind).filter(F.col("behind_us") > delay_us).drop("ahead")
+
+
+def with_arrival_day(records: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+    """Add ``arrival_day``: the UTC date that the record's partition had reached with it. A record
+    stamped late arrives on the day of the records before it."""
+    rows = _with_progress(records, block_size)
+    return rows.withColumn("arrival_day", utc_date(F.greatest("timestamp", "ahead"))).drop("ahead")
+
+
 def first_records(records: DataFrame, n: int) -> DataFrame:
     """The ``n`` records with the smallest ``(partition, offset)``, each once.
 
-    Spark takes the top rows per task and merges them, so the table is never shuffled. An
-    archive may hold copies of a record; if copies crowd the top rows the search widens.
+    The last of them is found from the keys alone: Spark takes the top keys per task and merges
+    them. Only then are whole records read, with that key as a filter on the scan. An archive may
+    hold copies of a record; if copies crowd the top keys the search widens.
     """
     order = [F.col("partition"), F.col("offset")]
-    key = F.struct("partition", "offset")
     want = n
     while True:
-        top = records.orderBy(*order).limit(want)
-        raw_rows, distinct_rows = top.agg(F.count(F.lit(1)), F.count_distinct(key)).first()
-        if distinct_rows >= n or raw_rows < want:
-            return top.dropDuplicates(["partition", "offset"]).orderBy(*order).limit(n)
-        want += n - distinct_rows
+        top = records.select(*order).orderBy(*order).limit(want)
+        keys = F.sort_array(F.collect_set(F.struct(*order)))
+        rows, found = top.agg(F.count(F.lit(1)), keys).first()
+        if len(found) >= n or rows < want:
+            break
+        want += n - len(found)
+    if not found:
+        return records.limit(0)
+    partition, offset = found[-1]
+    wanted = (order[0] < partition) | ((order[0] == partition) & (order[1] <= offset))
+    return records.filter(wanted).dropDuplicates(["partition", "offset"]).orderBy(*order)

@@ -10,7 +10,6 @@ same folder goes on where it stopped. Without one, each call starts anew in a fo
 
 from __future__ import annotations
 
-import logging
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +42,13 @@ from rivulet.streaming.runner import await_end, stop_all, wait_loop
 from rivulet.streaming.tables import register_live_table
 
 TOPIC_TABLE = "tip_log"
+ARRIVAL = (
+    "topic string, partition int, offset long, timestamp timestamp, "
+    "window_start timestamp, window_end timestamp"
+)
 TIP_FIELDS = [f.name for f in schemas.TIP]
 SINK_COLUMNS = ["partition", "offset", "user_id", "text", "date", "compliment_count"]
 UTC = timezone.utc
-log = logging.getLogger(__name__)
 
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -184,6 +186,44 @@ def window_count_append(
     return spark.read.parquet(run.output)
 
 
+def count_arrivals(
+    spark: SparkSession,
+    archive: str,
+    folder: str,
+    duration: str = "2 minutes",
+    delay: str = "1 minute",
+) -> tuple[DataFrame, DataFrame]:
+    """Count the records that an archive folder has gained since the last run with this ``folder``,
+    and keep aside those that come too late.
+
+    A run's watermark is the greatest timestamp of all earlier runs less ``delay``. A record whose
+    window ended by then is dropped; any other is counted in its window. Returns the dropped
+    records and the counts per window, over all runs. A replayed batch replaces its own output.
+    """
+    raw = stream_archive_folder(spark, archive).select(*RECORD_KEY, "timestamp")
+    seen = f"{folder}/seen"
+
+    def part(batch: DataFrame, batch_id: int) -> None:
+        tagged = windows.assign_windows(batch, "timestamp", duration)
+        sinks.write_batch(tagged, seen, batch_id)
+        rows = spark.read.schema(f"{ARRIVAL}, batch_id long").parquet(seen)
+        limit = F.max(F.when(F.col("batch_id") < batch_id, F.col("timestamp")))
+        newest, watermark = rows.agg(F.max("timestamp"), limit - F.expr(f"interval {delay}")).first()
+        rows = rows.filter(F.col("batch_id") == batch_id).drop("batch_id")
+        late = F.lit(False) if watermark is None else F.col("window_end") <= F.lit(watermark)
+        day = utc_date(F.lit(newest)).alias("arrival_day")
+        sinks.write_batch(rows.filter(late).select("*", day), f"{folder}/dropped", batch_id)
+        counts = rows.filter(~late).groupBy("window_start", "window_end").count()
+        sinks.write_batch(counts, f"{folder}/counts", batch_id)
+
+    await_end(sinks.foreach_batch_sink(unique_stream_offsets(raw), part, f"{folder}/checkpoint"))
+    dropped = spark.read.parquet(f"{folder}/dropped").select(
+        "partition", "offset", "timestamp", "arrival_day", "window_start", "window_end"
+    )
+    counts = spark.read.parquet(f"{folder}/counts").groupBy("window_start", "window_end")
+    return dropped, counts.agg(F.sum("count").alias("count"))
+
+
 def sliding_count(
     spark: SparkSession, tables: str, delay: str = "2 minutes", folder: str | None = None
 ) -> DataFrame:
@@ -492,41 +532,35 @@ def score_bands(spark: SparkSession, tables: str, folder: str | None = None) ->
 def recency_routing(
     spark: SparkSession,
     tables: str,
-    as_of: date = date(2024, 3, 15),
+    as_of: date | None = date(2024, 3, 15),
     recent_days: int = 2000,
     max_files_per_trigger: int | None = None,
     folder: str | None = None,
 ) -> DataFrame:
     """Route each micro-batch of scored tips to a recent or an old dataset and report both
-    counts; a replayed batch replaces its own output. The batch is persisted for its writes
-    and counts, so ``max_files_per_trigger`` bounds the first batch of a large backlog."""
+    counts; a replayed batch replaces its own output. Ages are counted to ``as_of``, or with
+    ``None`` to the UTC date on which the batch runs."""
     folder = folder or job_folder(spark, "tip_recency")
     columns = ["partition", "offset", "text", "score", "date", "recency"]
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        routed = transforms.recency(batch, as_of, recent_days).select(*columns).persist()
-        try:
-            for label in ("recent", "old"):
-                part = routed.filter(F.col("recency") == label)
-                sinks.write_batch(part, f"{folder}/{label}", batch_id)
-            counts = {"recent": 0, "old": 0}
-            for row in routed.groupBy("recency").count().collect():
-                if row["recency"] in counts:
-                    counts[row["recency"]] = row["count"]
-            recent, old = counts["recent"], counts["old"]
-            log.info("batch %s: %s recent and %s old tips written", batch_id, recent, old)
-            report = spark.createDataFrame(
-                [(batch_id, recent, old)], "batch_id long, recent long, old long"
-            )
-            report.write.mode("overwrite").parquet(f"{folder}/counts/batch={batch_id}")
-        finally:
-            routed.unpersist()
+        day = as_of or datetime.now(UTC).date()
+        routed = transforms.recency(batch, day, recent_days).select(*columns)
+        target = f"{folder}/tips/batch_id={batch_id}"
+        labelled = routed.filter(F.col("recency").isNotNull())
+        labelled.write.mode("overwrite").partitionBy("recency").parquet(target)
+        written = spark.read.schema(routed.schema).parquet(target)
+        counts = written.agg(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.count_if(F.col("recency") == "recent").alias("recent"),
+            F.count_if(F.col("recency") == "old").alias("old"),
+        )
+        counts.write.mode("overwrite").parquet(f"{folder}/counts/batch={batch_id}")
 
     stream = scored_tips(record_stream(spark, tables, max_files_per_trigger))
     await_end(sinks.foreach_batch_sink(stream, route, f"{folder}/checkpoint"))
-    recent = spark.read.parquet(f"{folder}/recent").select(*columns)
-    old = spark.read.parquet(f"{folder}/old").select(*columns)
-    return recent.unionByName(old)
+    schema = stream.withColumn("recency", F.lit("")).select(*columns).schema
+    return spark.read.schema(schema).parquet(f"{folder}/tips").select(*columns)
 
 
 # ------------------------------------------------------------------- outgoing messages
@@ -597,12 +631,15 @@ def compact(
     name, if given, is pointed at the compacted folder only after the check passes.
     """
     rows = spark.read.parquet(source)
-    sizes = spark.read.format("binaryFile").load(rows.inputFiles()).select("length")
-    total = sizes.agg(F.sum("length")).first()[0] or 0
-    files = max(1, -(-total // target_file_bytes))
+    file = F.col("_metadata")
+    per_file = rows.groupBy(file["file_path"]).agg(
+        F.first(file["file_size"]).alias("bytes"), F.count(F.lit(1)).alias("rows")
+    )
+    total, expected = per_file.agg(F.sum("bytes"), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    files = max(1, -(-(total or 0) // target_file_bytes))
     rows.coalesce(files).write.mode("error").parquet(target)
     compacted = spark.read.parquet(target)
-    expected, written = rows.count(), compacted.count()
+    written = compacted.count()
     if expected != written:
         raise RuntimeError(f"compaction of {source} wrote {written} rows, expected {expected}")
     if view:
