@@ -1,7 +1,7 @@
 """Finding benchmark items in training documents, as copies or edited copies.
 
-Rare word n-grams that a document shares with a benchmark item select passages, and a
-Smith-Waterman alignment of the passage with the item decides.
+Word n-grams that a document shares with a benchmark item select passages, and a Smith-Waterman
+alignment of each passage with every item that it shares one with decides.
 """
 
 from __future__ import annotations
@@ -138,18 +138,17 @@ def seeded_passages(docs: DataFrame, seeds: DataFrame, length: int, margin: int)
     return docs.mapInArrow(run, f"id {kind}, start long, passage array<string>, seeds array<long>")
 
 
-def rare_seeds(used: DataFrame, seeds: DataFrame, factor: float) -> DataFrame:
-    """The seeds of each item that are rare in the corpus, judged against the item's others.
+def may_align(passage: np.ndarray, item: np.ndarray, min_score: float) -> bool:
+    """Whether the passage has enough of the item's words for a score of ``min_score``.
 
-    A seed is common if it occurs in over ``factor`` times as many passages as the item's median
-    seed. An item that thousands of documents copy raises all of its seeds alike and keeps them.
+    Only matches add to a score, so that share of the item's words must occur in the passage.
     """
-    counted = seeds.join(used.groupBy("seed").count(), "seed")
-    usual = counted.groupBy("item").agg(F.percentile_approx("count", 0.5).alias("usual"))
-    return counted.join(usual, "item").filter(F.col("count") <= factor * F.col("usual")).select("item", "seed")
+    return np.isin(item, passage).sum() >= min_score * len(item)
 
 
-def _aligned(pairs: DataFrame) -> DataFrame:
+def _aligned(pairs: DataFrame, min_score: float) -> DataFrame:
+    """The best alignment of each pair of passage and item that reaches ``min_score``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             items = split_words(batch.column("item_text"), strip=string.punctuation)
@@ -157,8 +156,11 @@ def _aligned(pairs: DataFrame) -> DataFrame:
             passages = batch.column("passage")
             sizes = np.diff(passages.offsets.to_numpy())
             passage_words = np.split(word_hashes(passages.flatten()), np.cumsum(sizes)[:-1])
-            results = [align(p, i) for p, i in zip(passage_words, item_words, strict=True)]
-            score, start, end = zip(*results, strict=True) if results else ((), (), ())
+            both = enumerate(zip(passage_words, item_words, strict=True))
+            results = [(row, *align(p, i)) for row, (p, i) in both if may_align(p, i, min_score)]
+            results = [result for result in results if result[1] >= min_score]
+            row, score, start, end = zip(*results, strict=True) if results else ((), (), (), ())
+            batch = batch.take(pa.array(row, pa.int64()))
             offset = batch.column("start").to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [
@@ -184,7 +186,6 @@ def contaminated(
     item_column: str = "item_id",
     item_text_column: str = "text",
     seed_words: int = 4,
-    rare_factor: float = 10.0,
     min_score: float = 0.5,
 ) -> DataFrame:
     """Documents that contain a benchmark item, or an edited copy of it.
@@ -210,12 +211,11 @@ def contaminated(
         "passages",
     )
     used = passages.select("passage_id", F.explode("seeds").alias("seed"))
-    matched = used.join(rare_seeds(used, seeds, rare_factor), "seed").select("passage_id", "item").distinct()
+    matched = used.join(seeds, "seed").select("passage_id", "item").distinct()
     pairs = matched.join(passages, "passage_id").join(items, "item")
     best = F.max_by(F.struct("score", "start_word", "end_word"), F.struct("score", -F.col("start_word")))
     return (
-        _aligned(pairs)
-        .filter(F.col("score") >= min_score)
+        _aligned(pairs, min_score)
         .groupBy("id", "item")
         .agg(best.alias("best"))
         .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.*")

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from rivulet.llm.decontamination import GAP, MATCH, MISMATCH, align, contaminated
+from rivulet.llm.decontamination import GAP, MATCH, MISMATCH, align, contaminated, may_align
 
 DOCS = "doc_id long, text string, item string, score string, seed string"
 ITEMS = "item_id long, text string, id string"
@@ -57,6 +57,22 @@ def test_finds_copies_and_edited_copies_only(spark):
     assert spans[0] == (300, 340)
 
 
+def test_finds_an_edited_copy_that_many_documents_share(spark):
+    rng = random.Random(4)
+    item = words(rng, 42)
+    edited = " ".join(w if k % 7 else "changed" for k, w in enumerate(item))
+    rows = [(0, " ".join(item), "", "", "")] + [(i, edited, "", "", "") for i in range(1, 31)]
+    found = contaminated(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(1, " ".join(item), "")], ITEMS))
+    assert sorted(r.doc_id for r in found.collect()) == list(range(31))
+
+
+def test_pairs_left_unaligned_could_not_reach_the_score():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        passage, item = rng.integers(0, 12, rng.integers(0, 12)), rng.integers(0, 12, rng.integers(1, 12))
+        assert may_align(passage, item, 0.5) or align(passage, item)[0] < 0.5
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d e", "", "", "")], DOCS), spark.createDataFrame([], ITEMS)
     assert contaminated(docs, items).count() == 0
