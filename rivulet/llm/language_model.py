@@ -5,10 +5,11 @@ how often it occurs at all, and a uniform share that unseen tokens have too. How
 counts depends on how often the context was seen, and is learned by expectation-maximisation
 with every training token held out of its own counts.
 
-The most frequent tokens form a vocabulary of fixed size; the others share one class, inside which
-a token counts by its own frequency. Counts of the vocabulary and of very frequent bigrams are sent
-to all tasks. All other occurrences meet in tasks that own a range of bigrams or rare tokens,
-where counting them gives their exact counts.
+Every bigram has its own count, however rare its tokens are. The most frequent tokens form a
+vocabulary of fixed size; its counts and those of very frequent bigrams are sent to all tasks. All
+other occurrences meet in tasks that own a range of bigrams or rare tokens, where counting them
+gives their exact counts. Where two rare tokens meet, one task counts the first of them and another
+the second and the bigram; both counts return to the text.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from rivulet.llm.words import coded_words, mixed, split_words, word_hashes
 END = word_hashes(pa.array([""]))[0]
 
 VOCABULARY = (1 << 16) - 1
-BUCKETS = 64  # of context frequency, by powers of two; the last is for the class of rare tokens
+BUCKETS = 64  # of context frequency, by powers of two
 _BINS = 64  # of each estimate's logarithm, a quarter of a decade each
 
 
@@ -61,32 +62,57 @@ def read_tokens(texts: pa.Array) -> Tokens:
     return Tokens(np.append(distinct, END), np.insert(codes, words.ends, len(distinct)), words.counts + 1)
 
 
+def is_rare(codes: np.ndarray) -> np.ndarray:
+    """Whether codes are hashes of tokens outside the vocabulary."""
+    return codes > np.uint64(0xFFFF)
+
+
+def _buckets(contexts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(contexts, 1)).astype(np.int64)
+
+
+def _joined(before: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Bigrams of the vocabulary in one number."""
+    return (before << np.uint64(16) | line).astype(np.uint32)
+
+
+def _times(keys: np.ndarray, counted: np.ndarray | None = None) -> np.ndarray:
+    """For each key how often it occurs, among the ``counted`` places if given."""
+    _, place = np.unique(keys, return_inverse=True)
+    return np.bincount(place, weights=counted).astype(np.int64)[place] if len(keys) else np.zeros(0, np.int64)
+
+
+def _pairs(before: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """A hash for each pair of codes."""
+    return mixed(mixed(before) + line)
+
+
 class Model(NamedTuple):
     tokens: int
     distinct: int
     words: np.ndarray  # hashes of the vocabulary, sorted
-    classes: np.ndarray  # their class numbers, from 1; class 0 has all other tokens
-    class_counts: np.ndarray
-    bigrams: np.ndarray  # frequent bigrams (context class, then token class), sorted
+    numbers: np.ndarray  # the vocabulary's numbers, from 1
+    counts: np.ndarray  # how often each number occurs; 0 stands for no token
+    bigrams: np.ndarray  # frequent bigrams (context's number, then token's number), sorted
     bigram_counts: np.ndarray
     weights: np.ndarray  # for each bucket: of the bigram, unigram and uniform estimate
 
-    def class_of(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.uint32)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, self.classes[at], 0).astype(np.uint32)
+    def codes_of(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """A code for every token and for the one before it; a text begins after an END.
 
-    def bigrams_of(self, tokens: Tokens) -> np.ndarray:
-        """Context class and token class in one number; a text begins after an END."""
-        classes = self.class_of(tokens.distinct)[tokens.codes]
-        before = np.concatenate([classes[:1], classes[:-1]])
-        before[np.cumsum(tokens.counts) - tokens.counts] = self.class_of(np.array([END]))[0]
-        return before << np.uint32(16) | classes
+        Tokens of the vocabulary, which always has END, have their number as code, others their hash.
+        """
+        known = np.append(tokens.distinct, END)
+        at = np.minimum(np.searchsorted(self.words, known), len(self.words) - 1)
+        codes = np.where(self.words[at] == known, self.numbers[at].astype(np.uint64), known)
+        line = codes[tokens.codes]
+        before = np.concatenate([line[:1], line[:-1]])
+        before[np.cumsum(tokens.counts) - tokens.counts] = codes[-1]
+        return before, line
 
-    def buckets(self, contexts: np.ndarray) -> np.ndarray:
-        by_size = np.log2(np.maximum(self.class_counts[contexts], 1)).astype(np.int64)
-        return np.where(contexts == 0, BUCKETS - 1, by_size)
+    def count_of(self, codes: np.ndarray) -> np.ndarray:
+        """Counts of the vocabulary's tokens; 0 for others."""
+        return self.counts[np.where(is_rare(codes), 0, codes).astype(np.int64)]
 
     def known_bigrams(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each bigram is among the frequent ones, and its count (else 0)."""
@@ -96,16 +122,24 @@ class Model(NamedTuple):
         found = self.bigrams[at] == keys
         return found, np.where(found, self.bigram_counts[at], 0)
 
-    def log_probability(self, contexts: np.ndarray, after: np.ndarray, share: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """``after``: how often the token's class follows the context; ``share``: the token's part
-        of its class; ``counts``: how often the token occurs."""
-        weights = self.weights[self.buckets(contexts)]
-        bigram = after / np.maximum(self.class_counts[contexts], 1) * share
-        return np.log10(
-            weights[:, 0] * bigram
+    def log_probability(self, contexts: np.ndarray, after: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """``contexts``: how often the token before occurs; ``after``: how often the token follows
+        it; ``counts``: how often the token occurs. After an unseen token only the other two
+        estimates count."""
+        weights = self.weights[_buckets(contexts)]
+        chance = (
+            weights[:, 0] * after / np.maximum(contexts, 1)
             + weights[:, 1] * counts / max(1, self.tokens)
             + weights[:, 2] / (self.distinct + 1)
         )
+        return np.log10(chance / np.where(contexts == 0, 1 - weights[:, 0], 1))
+
+    def held_out(self, contexts: np.ndarray, after: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Bucket and binned estimates, in one number, of a training token left out of its own counts."""
+        bigram = (after - 1) / np.maximum(contexts - 1, 1)
+        unigram = (counts - 1) / max(self.tokens - 1, 1)
+        log = [np.clip(-4 * np.log10(np.maximum(p, 1e-300)), 0, _BINS - 1).astype(np.int64) for p in (bigram, unigram)]
+        return (_buckets(contexts) * _BINS + log[0]) * _BINS + log[1]
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """Unigram log10 probability with one added to every count."""
@@ -142,6 +176,21 @@ def _parts(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
         yield int(part[own[0]]), own
 
 
+#: A rare token with its neighbours: the code before it, and the number after it (0 if that is rare too).
+_AROUND = np.dtype([("word", np.uint64), ("before", np.uint64), ("after", np.uint16)])
+#: Counts of a rare token beside another: its place in the piece, how often it follows the token
+#: before it, and how often it occurs.
+_BESIDE = np.dtype([("at", np.int32), ("after", np.int64), ("count", np.int64)])
+
+
+def _around(before: np.ndarray, line: np.ndarray, at: np.ndarray) -> bytes:
+    """The rare tokens at some places with their neighbours; an END follows the last word of a text."""
+    around, after = np.empty(len(at), _AROUND), line[at + 1]
+    around["word"], around["before"] = line[at], before[at]
+    around["after"] = np.where(is_rare(after), 0, after)
+    return around.tobytes()
+
+
 def count_tokens(training: DataFrame) -> DataFrame:
     """``word`` (hash) and ``count`` of every token of the texts in ``body``."""
 
@@ -161,88 +210,111 @@ def count_tokens(training: DataFrame) -> DataFrame:
 def fit(training: DataFrame, vocabulary: int = VOCABULARY, frequent: int = 1 << 18, part_tokens: int = 1_500_000) -> Model:
     """Count all tokens and bigrams of the texts in ``body`` and learn the mixture weights.
 
-    The model holds at most ``vocabulary`` tokens, and the bigrams that make up at least one in
-    ``frequent`` of all: no more than ``frequent`` of them, and one more for each context.
+    The model holds at most ``vocabulary`` tokens, and those of their bigrams that make up at least
+    one in ``frequent`` of all. The weights are learned from all bigrams.
     """
     words = saved(count_tokens(training), "token-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("count"), "word").limit(vocabulary).toPandas()
-    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
+    end = F.col("word") == int(END.view(np.int64))
+    top = words.orderBy(end.desc(), F.desc("count"), "word").limit(vocabulary).toPandas()
+    hashes, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
+    if not len(top):
+        hashes, counts = np.array([END]), np.zeros(1, np.int64)
     order = np.argsort(hashes)
-    counts = top["count"].to_numpy(np.int64)
-    class_counts = np.concatenate([[tokens - counts.sum()], counts])
     none = np.zeros(0, np.int64)
     start = Model(
-        tokens, distinct, hashes[order], order + 1, class_counts, none.astype(np.uint32), none, np.ones((BUCKETS, 3)) / 3
+        tokens,
+        distinct,
+        hashes[order],
+        order + 1,
+        np.append(0, counts),
+        none.astype(np.uint32),
+        none,
+        np.ones((BUCKETS, 3)) / 3,
     )
     known = training.sparkSession.sparkContext.broadcast(start)
     parts, least = ceil((tokens + 1) / part_tokens), tokens / frequent
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = np.unique(known.value.bigrams_of(read_tokens(batch.column("body"))), return_counts=True)
+            before, line = known.value.codes_of(read_tokens(batch.column("body")))
+            rare = is_rare(line)
+            common = ~rare & ~is_rare(before)
+            keys, counts = np.unique(_joined(before[common], line[common]), return_counts=True)
             rows = [
                 {"part": part, "bigrams": keys[own].tobytes(), "counts": counts[own].astype(np.uint32).tobytes()}
                 for part, own in _parts(keys, parts)
             ]
+            at = np.flatnonzero(rare)
+            for part, own in _parts(line[at], parts):
+                rows.append({"part": part, "around": _around(before, line, at[own])})
+            rows = [{"bigrams": b"", "counts": b"", "around": b""} | row for row in rows]
             yield pa.RecordBatch.from_pylist(
-                rows, pa.schema([("part", pa.int32()), ("bigrams", pa.binary()), ("counts", pa.binary())])
+                rows, pa.schema([("part", pa.int32())] + [(name, pa.binary()) for name in ("bigrams", "counts", "around")])
             )
 
     def total(group: pa.Table) -> pa.Table:
+        """Frequent bigrams (kind 0), held-out tokens by their estimates (1), and pairs of rare
+        tokens (2) by the first token, whose count is elsewhere."""
+        model = known.value
         keys = np.frombuffer(b"".join(group["bigrams"].to_pylist()), np.uint32)
         keys, counts = _summed(keys, np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint32))
-        contexts, follows = keys >> np.uint32(16), keys & np.uint32(0xFFFF)
-        model = known.value
-        bigram = (counts - 1) / np.maximum(model.class_counts[contexts] - 1, 1)
-        unigram = (model.class_counts[follows] - 1) / max(model.tokens - 1, 1)
-        log = [np.clip(-4 * np.log10(np.maximum(p, 1e-300)), 0, _BINS - 1).astype(np.int64) for p in (bigram, unigram)]
-        bins, held = _summed(((model.buckets(contexts) * _BINS + log[0]) * _BINS + log[1])[follows > 0], counts[follows > 0])
-        sent = (counts >= least) | (follows == 0)
+        sent = counts >= least
+        before, after = model.counts[keys >> np.uint32(16)], model.counts[keys & np.uint32(0xFFFF)]
+        held = [(model.held_out(before, counts, after), counts)]
+        around = np.frombuffer(b"".join(group["around"].to_pylist()), _AROUND)
+        word, before, after = around["word"], around["before"], around["after"]
+        seen = _times(word)
+        bigrams, first, follows = np.unique(_pairs(before, word), return_index=True, return_counts=True)
+        apart = is_rare(before[first])
+        own, times = first[~apart], follows[~apart]
+        held.append((model.held_out(model.count_of(before[own]), times, seen[own]), times))
+        to_known = np.flatnonzero(after)
+        _, own, times = np.unique(
+            _pairs(word[to_known], after[to_known].astype(np.uint64)), return_index=True, return_counts=True
+        )
+        own = to_known[own]
+        held.append((model.held_out(seen[own], times, model.counts[after[own]]), times))
+        bins, tokens_of = _summed(*map(np.concatenate, zip(*held, strict=True)))
         return pa.table(
             {
-                "kind": np.repeat(np.array([0, 1], np.int32), [sent.sum(), len(bins)]),
-                "key": np.concatenate([keys[sent].astype(np.int64), bins]),
-                "count": np.concatenate([counts[sent], held]),
+                "kind": np.repeat(np.arange(3, dtype=np.int32), [sent.sum(), len(bins), apart.sum()]),
+                "key": np.concatenate([keys[sent].astype(np.int64), bins, before[first[apart]].view(np.int64)]),
+                "count": np.concatenate([counts[sent], tokens_of, follows[apart]]),
+                "seen": np.concatenate([np.zeros(sent.sum() + len(bins), np.int64), seen[first[apart]]]),
             }
         )
 
-    counted = training.select("body").mapInArrow(count, "part int, bigrams binary, counts binary")
-    counted = counted.groupBy("part").applyInArrow(total, "kind int, key long, count long")
-    rows = counted.groupBy("kind", "key").agg(F.sum("count").alias("count")).toPandas().sort_values(["kind", "key"])
-    bigrams, bins = rows[rows["kind"] == 0], rows[rows["kind"] == 1]
-    model = start._replace(
-        bigrams=bigrams["key"].to_numpy(np.int64).astype(np.uint32), bigram_counts=bigrams["count"].to_numpy(np.int64)
-    )
-    rare = words.filter(F.col("count") <= int(counts.min()) if len(counts) else F.lit(False))
-    rare = rare.groupBy("count").agg(F.count("*").alias("words")).toPandas()
-    return model._replace(weights=learn_weights(*_held_out(model, bins, rare)))
-
+    def hold_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contexts, after, seen = (batch.column(name).to_numpy() for name in ("contexts", "count", "seen"))
+            bins, tokens_of = _summed(known.value.held_out(contexts, after, seen), after)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.ones(len(bins), np.int32)), pa.array(bins), pa.array(tokens_of)], ["kind", "key", "count"]
+            )
 
-def _held_out(model: Model, bins, rare) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets, estimates and numbers of held-out tokens: those of the vocabulary by the bins of
-    their estimates, and rare ones by their frequency, alike in all contexts of a bucket."""
-    key, uniform = bins["key"].to_numpy(np.int64), 1 / (model.distinct + 1)
+    counted = training.select("body").mapInArrow(count, "part int, bigrams binary, counts binary, around binary")
+    counted = counted.groupBy("part").applyInArrow(total, "kind int, key long, count long, seen long")
+    counted = saved(counted, "bigram-counts")
+    contexts = words.select(F.col("word").alias("key"), F.col("count").alias("contexts"))
+    apart = counted.filter("kind = 2").join(contexts, "key").select("contexts", "count", "seen")
+    rows = counted.filter("kind < 2").select("kind", "key", "count")
+    rows = rows.union(apart.mapInArrow(hold_out, "kind int, key long, count long"))
+    rows = rows.groupBy("kind", "key").agg(F.sum("count").alias("count")).toPandas().sort_values(["kind", "key"])
+    bigrams, bins = rows[rows["kind"] == 0], rows[rows["kind"] == 1]
+    key = bins["key"].to_numpy(np.int64)
     level = np.stack([key // _BINS % _BINS, key % _BINS], axis=1)
-    seen = np.where(level == _BINS - 1, 0, 10 ** (-(level + 0.5) / 4))
-    buckets, estimates = [key // _BINS**2], [np.column_stack([seen, np.full(len(key), uniform)])]
-    counts = [bins["count"].to_numpy(float)]
-    to_rare = (model.bigrams & np.uint32(0xFFFF)) == 0
-    contexts, follows = model.bigrams[to_rare] >> np.uint32(16), model.bigram_counts[to_rare]
-    tokens_of = np.bincount(model.buckets(contexts), weights=follows, minlength=BUCKETS)
-    contexts_of = np.bincount(model.buckets(contexts), weights=model.class_counts[contexts], minlength=BUCKETS)
-    all_rare, used = max(1, model.class_counts[0]), np.flatnonzero(tokens_of)
-    for times, words in zip(rare["count"], rare["words"], strict=True):
-        left = times - 1
-        bigram = tokens_of[used] / contexts_of[used] * left / all_rare
-        buckets.append(used)
-        estimates.append(np.column_stack([bigram, np.full(len(used), left / model.tokens), np.full(len(used), uniform)]))
-        counts.append(tokens_of[used] * times * words / all_rare)
-    return np.concatenate(buckets), np.concatenate(estimates), np.concatenate(counts)
+    estimates = np.where(level == _BINS - 1, 0, 10 ** (-(level + 0.5) / 4))
+    estimates = np.column_stack([estimates, np.full(len(key), 1 / (distinct + 1))])
+    return start._replace(
+        bigrams=bigrams["key"].to_numpy(np.int64).astype(np.uint32),
+        bigram_counts=bigrams["count"].to_numpy(np.int64),
+        weights=learn_weights(key // _BINS**2, estimates, bins["count"].to_numpy(float)),
+    )
 
 
 #: Columns of what a part found for the texts of a piece.
-_SETTLED = ["piece", "kind", "ids", "texts", "line"]
+_SETTLED = ["piece", "kind", "ids", "texts", "line", "places"]
 
 
 def _token_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np.ndarray, Tokens]]:
@@ -288,29 +360,31 @@ def score_texts(
         """Sum up what the model settles, and send the other tokens to the part that owns them."""
         for piece, ids, training, tokens in _token_pieces(batches):
             model = known.value
-            keys = model.bigrams_of(tokens)
-            contexts, classes = keys >> np.uint32(16), keys & np.uint32(0xFFFF)
+            before, line = model.codes_of(tokens)
+            rare = is_rare(line)
+            common = ~rare & ~is_rare(before)
+            keys = np.where(common, _joined(before, line), np.uint32(0))
             found, after = model.known_bigrams(keys)
-            rare = classes == 0
-            ready = found & ~rare
-            counts = np.where(rare, 0, model.class_counts[classes])
+            ready = common & found
+            counts = model.count_of(line)
             owner = np.repeat(np.arange(len(ids)), tokens.counts)
-            score = model.log_probability(contexts[ready], after[ready], np.ones(ready.sum()), counts[ready])
+            score = model.log_probability(model.count_of(before[ready]), after[ready], counts[ready])
             sums = [
                 tokens.counts,
-                np.bincount(owner[~rare], minlength=len(ids)),
+                np.bincount(owner[counts > 0], minlength=len(ids)),
                 np.bincount(owner[~rare], weights=model.base(counts[~rare]), minlength=len(ids)),
                 np.bincount(owner[ready], weights=score, minlength=len(ids)),
             ]
             first = int(tokens.distinct[tokens.codes[0]] % np.uint64(parts))
-            rows = [(first, 0, np.arange(len(ids)), np.ones(len(ids)), np.stack(sums, 1).astype(float), b"")]
-            for kind, chosen, line in ((1, ~rare & ~ready, keys), (2, rare, None)):
+            rows = [(first, 0, np.arange(len(ids)), np.ones(len(ids)), np.stack(sums, 1).astype(float).tobytes(), b"")]
+            for kind, chosen in ((1, common & ~found), (2, rare)):
                 at = np.flatnonzero(chosen)
-                line = tokens.distinct[tokens.codes[at]] if line is None else line[at]
-                for part, own in _parts(line, parts):
-                    texts, lengths = np.unique(owner[at[own]], return_counts=True)
-                    before = contexts[at[own]].astype(np.uint16) if kind == 2 else b""
-                    rows.append((part, kind, texts, lengths, line[own], before))
+                for part, own in _parts(keys[at] if kind == 1 else line[at], parts):
+                    own = at[own]
+                    texts, lengths = np.unique(owner[own], return_counts=True)
+                    sent = keys[own].tobytes() if kind == 1 else _around(before, line, own)
+                    places = b"" if kind == 1 else own.astype(np.int32).tobytes()
+                    rows.append((part, kind, texts, lengths, sent, places))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(len(rows), piece)),
@@ -320,10 +394,10 @@ def score_texts(
                     pa.array([np.asarray(r[2], np.int32).tobytes() for r in rows], pa.binary()),
                     pa.array([np.asarray(r[3], np.int32).tobytes() for r in rows], pa.binary()),
                     pa.array([training[r[2]].tobytes() for r in rows], pa.binary()),
-                    pa.array([r[4].tobytes() for r in rows], pa.binary()),
-                    pa.array([bytes(r[5]) for r in rows], pa.binary()),
+                    pa.array([r[4] for r in rows], pa.binary()),
+                    pa.array([r[5] for r in rows], pa.binary()),
                 ],
-                ["piece", "part", "kind", "ids", "texts", "lengths", "training", "line", "contexts"],
+                ["piece", "part", "kind", "ids", "texts", "lengths", "training", "line", "places"],
             )
 
     def settle(group: pa.Table) -> pa.Table:
@@ -333,24 +407,33 @@ def score_texts(
             own = group.filter(pc.equal(group["kind"], kind))
             if not len(own):
                 continue
-            lengths, training, line, contexts = (
+            lengths, training, line, places = (
                 np.frombuffer(b"".join(own[name].to_pylist()), form)
                 for name, form in (
                     ("lengths", np.int32),
                     ("training", bool),
-                    ("line", np.uint32 if kind == 1 else np.uint64),
-                    ("contexts", np.uint16),
+                    ("line", np.uint32 if kind == 1 else _AROUND),
+                    ("places", np.int32),
                 )
             )
-            _, place = np.unique(line, return_inverse=True)
-            met = np.bincount(place, weights=np.repeat(training, lengths))[place]
+            counted = np.repeat(training, lengths)
             if kind == 1:
-                follows = model.class_counts[line & np.uint32(0xFFFF)]
-                columns = [model.log_probability(line >> np.uint32(16), met, np.ones(len(met)), follows)]
+                contexts, follows = model.counts[line >> np.uint32(16)], model.counts[line & np.uint32(0xFFFF)]
+                columns = [model.log_probability(contexts, _times(line, counted), follows)]
             else:
-                _, after = model.known_bigrams(contexts.astype(np.uint32) << np.uint32(16))
-                score = model.log_probability(contexts, after, met / max(1, model.class_counts[0]), met)
+                word, before, next_one = line["word"], line["before"], line["after"]
+                met, after = _times(word, counted), _times(_pairs(before, word), counted)
+                score = model.log_probability(model.count_of(before), after, met)
+                score[is_rare(before)] = 0  # the text adds these, once it has both counts
+                follows = _times(_pairs(word, next_one.astype(np.uint64)), counted)
+                score += np.where(next_one == 0, 0, model.log_probability(met, follows, model.counts[next_one]))
                 columns = [met > 0, model.base(met), score]
+                beside = np.empty(len(places), _BESIDE)
+                beside["at"], beside["after"], beside["count"] = places, after, met
+                ends = np.cumsum([len(row) // 4 for row in own["places"].to_pylist()])
+                apart = is_rare(before) | (next_one == 0)
+                sent = [b[a].tobytes() for b, a in zip(np.split(beside, ends[:-1]), np.split(apart, ends[:-1]), strict=True)]
+                own = own.set_column(own.schema.get_field_index("places"), "places", pa.array(sent, pa.binary()))
             text = np.repeat(np.arange(len(lengths)), lengths)
             sums = np.stack([np.bincount(text, weights=column) for column in columns], 1)
             texts_of = np.array([len(texts) // 4 for texts in own["texts"].to_pylist()])
@@ -367,15 +450,22 @@ def score_texts(
             if kind:  # rare tokens add to all sums but the number of tokens, others to the score
                 rows = np.frombuffer(texts, np.int32)
                 sums[rows, 3 if kind == 1 else 1 :] += np.frombuffer(line, float).reshape(len(rows), -1)
+        beside = np.sort(np.frombuffer(b"".join(piece["places"].to_pylist()), _BESIDE), order="at")
+        own = np.flatnonzero(np.diff(beside["at"]) == 1) + 1  # rare tokens right after another
+        score = known.value.log_probability(beside["count"][own - 1], beside["after"][own], beside["count"][own])
+        text = np.searchsorted(np.cumsum(sums[:, 0]), beside["at"][own], "right")
+        sums[:, 3] += np.bincount(text, weights=score, minlength=len(sums))
         ids = pa.concat_arrays([chunk.flatten() for chunk in whole["ids"].chunks])
         return pa.table([ids, *(pa.array(column) for column in sums.T)], names=["id", "t", "k", "b", "s"])
 
     sent = source.mapInArrow(
         send,
         f"piece long, part int, kind int, ids array<{kind}>, texts binary, lengths binary, training binary, "
-        "line binary, contexts binary",
+        "line binary, places binary",
+    )
+    settled = sent.groupBy("part").applyInArrow(
+        settle, f"piece long, kind int, ids array<{kind}>, texts binary, line binary, places binary"
     )
-    settled = sent.groupBy("part").applyInArrow(settle, f"piece long, kind int, ids array<{kind}>, texts binary, line binary")
     scored = settled.groupBy("piece").applyInArrow(total, f"id {kind}, t double, k double, b double, s double")
     return scored.select(
         F.col("id").alias(id_column),

@@ -47,6 +47,7 @@ def test_base_scores_match_plain_counts_on_both_paths(spark):
         results.append(found)
     for i in tokens:  # sending bigrams to tasks or counting them there is the same
         assert results[0][i].score == pytest.approx(results[2][i].score)
+        assert results[0][i].score == pytest.approx(results[1][i].score)  # so is the vocabulary's size
 
 
 def test_probabilities_of_all_next_tokens_sum_to_one(spark):
@@ -55,15 +56,15 @@ def test_probabilities_of_all_next_tokens_sum_to_one(spark):
     model = fit(docs, vocabulary=30)
     assert model.words.size == 30 and abs(model.weights.sum(axis=1) - 1).max() < 1e-9
     read = read_tokens(pa.array(texts))
-    tokens, counts = read.distinct, np.bincount(read.codes)
-    classes = model.class_of(tokens)
-    share = np.where(classes == 0, counts / model.class_counts[0], 1)
-    for context in range(31):
-        contexts = np.full(len(tokens), context, np.uint32)
-        _, after = model.known_bigrams(contexts << np.uint32(16) | classes)
-        chances = 10 ** model.log_probability(contexts, after, share, counts)
-        unseen = 10 ** model.log_probability(contexts[:1], after[:1] * 0, share[:1], counts[:1] * 0)
-        assert chances.sum() + unseen.sum() == pytest.approx(1)
+    counts, size = np.bincount(read.codes), len(read.distinct)
+    before = np.concatenate([[size - 1], read.codes[:-1]])  # the last distinct token is the end of a text
+    after = np.bincount(before * size + read.codes, minlength=size * size).reshape(size, size)
+    for context in range(size):
+        contexts = np.full(size + 1, counts[context])
+        chances = 10 ** model.log_probability(contexts, np.append(after[context], 0), np.append(counts, 0))
+        assert chances.sum() == pytest.approx(1)
+    none = np.zeros(size + 1, np.int64)
+    assert (10 ** model.log_probability(none, none, np.append(counts, 0))).sum() == pytest.approx(1)
 
 
 def test_model_beats_unigrams_on_held_out_text(spark):
