@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from rivulet.llm.labelled import labelled_sample
 
 SHAPES = 509  # shape buckets; as many for pairs of neighbouring shapes
-TERMS = 2 * SHAPES + 1
+WORDS = 2039  # buckets of words, without case and signs at their ends
+TERMS = 2 * SHAPES + 1 + WORDS
 _ROWS = 512
 
 #: What each byte of UTF-8 text counts as: small letter, capital, digit, or the sign itself.
@@ -46,14 +48,17 @@ def written_shapes(texts: pa.Array) -> pa.Array:
 
 
 def term_weights(texts: pa.Array) -> np.ndarray:
-    """A row of TERMS weights per text: shares of word shapes, shape pairs and repeated words."""
+    """A row of TERMS weights per text: shares of words, word shapes, shape pairs and repeated words."""
     texts = pc.fill_null(texts, "")
     lists = pc.ascii_split_whitespace(texts)
     words = lists.flatten()
     filled = pc.greater(pc.binary_length(words), 0)
     owner = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
     owner = owner[filled.to_numpy(zero_copy_only=False)]
-    word = words.filter(filled).dictionary_encode().indices.to_numpy()
+    coded = words.filter(filled).dictionary_encode()
+    word = coded.indices.to_numpy()
+    plain = pc.ascii_trim(pc.ascii_lower(coded.dictionary), characters=string.punctuation)
+    word_of = np.array([crc32(w.encode()) % WORDS for w in plain.to_pylist()], np.int64)
     shapes = pc.ascii_split_whitespace(written_shapes(texts)).flatten()
     shapes = shapes.filter(pc.greater(pc.binary_length(shapes), 0)).dictionary_encode()
     shape_of = np.array([crc32(s.encode()) % SHAPES for s in shapes.dictionary.to_pylist()], np.int64)
@@ -61,8 +66,8 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     together = owner[1:] == owner[:-1]
     pair = SHAPES + (shape[:-1] * 31 + shape[1:]) % SHAPES
     repeat = together & (word[1:] == word[:-1])
-    term = np.concatenate([shape, pair[together], np.full(repeat.sum(), TERMS - 1)])
-    row = np.concatenate([owner, owner[1:][together], owner[1:][repeat]])
+    term = np.concatenate([shape, pair[together], np.full(repeat.sum(), 2 * SHAPES), 2 * SHAPES + 1 + word_of[word]])
+    row = np.concatenate([owner, owner[1:][together], owner[1:][repeat], owner])
     counts = np.bincount(row * TERMS + term, minlength=len(texts) * TERMS).reshape(len(texts), TERMS)
     return np.sqrt(counts / np.maximum(1, np.bincount(owner, minlength=len(texts)))[:, None]).astype(np.float32)
 
@@ -80,8 +85,11 @@ class Neighbours(NamedTuple):
     def fit(cls, weights: np.ndarray, labels: np.ndarray, dimensions: int, votes: int, sharpness: float) -> Neighbours:
         seen = (weights > 0).sum(axis=0)
         rarity = np.log((1 + len(weights)) / (1 + seen)).astype(np.float32) + 1
-        scaled = _unit(weights * rarity)
-        values, axes = np.linalg.eigh((scaled.T @ scaled).astype(np.float64))
+        together = np.zeros((weights.shape[1],) * 2, np.float32)
+        for at in range(0, len(weights), _ROWS):
+            scaled = _unit(weights[at : at + _ROWS] * rarity)
+            together += scaled.T @ scaled
+        values, axes = np.linalg.eigh(together)
         projection = rarity[:, None] * axes[:, np.argsort(values)[::-1][:dimensions]].astype(np.float32)
         return cls(projection, _unit(weights @ projection), labels.astype(np.float32), votes, sharpness)
 
@@ -116,22 +124,30 @@ def fit(
 ) -> Neighbours:
     """Learn from at most ``max_labelled`` labelled documents (``id``, ``body``; ``id``, ``label``).
 
-    Only their term weights reach the driver, 4 KB a document.
+    Only their terms with a weight reach the driver, where each document then takes 12 KB.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), _ROWS):
                 batch = whole.slice(at, _ROWS)
-                weights = [row.tobytes() for row in term_weights(batch.column("body"))]
+                rows = [(np.flatnonzero(row), row) for row in term_weights(batch.column("body"))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").cast(pa.string()), pa.array(weights, pa.binary()), batch.column("label")],
-                    ["id", "weights", "label"],
+                    [
+                        batch.column("id").cast(pa.string()),
+                        pa.array([terms.astype(np.uint16).tobytes() for terms, _ in rows], pa.binary()),
+                        pa.array([row[terms].tobytes() for terms, row in rows], pa.binary()),
+                        batch.column("label"),
+                    ],
+                    ["id", "terms", "weights", "label"],
                 )
 
     sample = labelled_sample(docs, labels, max_labelled)
-    rows = sample.mapInArrow(run, "id string, weights binary, label int").toPandas().sort_values(["id", "weights"])
-    weights = np.frombuffer(b"".join(rows["weights"]), np.float32).reshape(-1, TERMS)
+    rows = sample.mapInArrow(run, "id string, terms binary, weights binary, label int").toPandas()
+    rows = rows.sort_values(["id", "terms", "weights"])
+    weights = np.zeros((len(rows), TERMS), np.float32)
+    for own, terms, values in zip(weights, rows["terms"], rows["weights"], strict=True):
+        own[np.frombuffer(terms, np.uint16)] = np.frombuffer(values, np.float32)
     return Neighbours.fit(weights, rows["label"].to_numpy(), dimensions, votes, sharpness)
 
 

@@ -46,6 +46,20 @@ def test_odd_documents_and_labels(spark, operator, score):
         assert score(docs.limit(0), model).count() == 0
 
 
+def test_quality_tells_texts_apart_by_their_words_alone():
+    rng = np.random.default_rng(6)
+    labels = np.arange(400) % 2
+    # made-up sentences of the same form; good and bad ones share half of their words
+    texts = []
+    for label in labels:
+        lists = np.where(rng.random(40) < 0.5, 0, label)
+        words = [f"{'xy'[own]}{chr(97 + a)}{chr(97 + b)}" for own, (a, b) in zip(lists, rng.integers(0, 10, (40, 2)))]
+        texts.append(" ".join(words).capitalize() + ".")
+    weights = quality.term_weights(pa.array(texts))
+    model = quality.Neighbours.fit(weights[:300], labels[:300], dimensions=64, votes=15, sharpness=8)
+    assert ((model.score(weights[300:]) >= 0.5) == labels[300:]).mean() > 0.9
+
+
 def test_neighbour_votes_match_plain_cosines():
     texts = pa.array(["Aa bb. cc", "XX!! YY!!", "a | b | c", "d e f g", "Q1 | r"])
     weights, labels = quality.term_weights(texts), np.array([1, 0, 0, 1, 0])
