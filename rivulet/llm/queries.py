@@ -13,7 +13,9 @@ from rivulet.llm import (
     exact_dedup,
     language_model,
     mixing,
+    page_text,
     quality,
+    resampling,
     simhash,
     toxicity,
     warc,
@@ -118,3 +120,14 @@ def archived_pages(spark: SparkSession, tables_folder: str) -> DataFrame:
         F.col("refers_to").cast("long").alias("refers_to"),
     )
 
+
+def article_texts(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """The main text of every web page, and its number of code points."""
+    texts = page_text.main_text(read_table(spark, tables_folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark."""
+    docs, target = (read_table(spark, tables_folder, name) for name in ("documents", "benchmark"))
+    return resampling.importance_sample(docs, target, longest=1)
