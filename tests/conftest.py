@@ -23,6 +23,7 @@ TABLES = [
     "animal_cells",
     "user_profiles",
     "events",
+    "documents",
 ]
 
 
