@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
@@ -212,7 +213,8 @@ def _covered(spans: list[tuple[int, int]], length: int) -> list[bool]:
     return [depth > 0 for depth in accumulate(steps[:length])]
 
 
-def without_elements(page: Page, unwanted: set[int]) -> list[str]:
-    """The article's blocks outside all elements whose hash is among the unwanted ones."""
-    gone = _covered([(e.first, e.end) for e in page.elements if e.digest in unwanted], len(page.blocks))
+def without_elements(page: Page, unwanted: Iterable[bool]) -> list[str]:
+    """The article's blocks outside all unwanted elements; there is a mark for each element."""
+    spans = [(e.first, e.end) for e, cut in zip(page.elements, unwanted, strict=True) if cut]
+    gone = _covered(spans, len(page.blocks))
     return [b for b, own, cut in zip(page.blocks, page.article, gone, strict=True) if own and not cut]

@@ -67,11 +67,12 @@ def test_templates_go_and_articles_stay(spark):
         want[number] = [own, licence]
     rows += [(100, "http://one.example", None, "", "", "", ""), (None, "no url", "<p>x", "", "", "", ""), (100, None, "", "", "", "", "")]
     pages = spark.createDataFrame(rows, SCHEMA).repartition(4)
-    found = main_text(pages)
-    assert found.columns == ["page_id", "url", "text"]
-    found = [(r.page_id, r.text) for r in found.collect()]
     odd = [(100, ""), (100, ""), (None, "x")]
-    assert sorted(found, key=str) == sorted([(n, "\n".join(t)) for n, t in want.items()] + odd, key=str)
+    for options in ({}, {"max_broadcast": 3}):  # the second way is for more templates than fit a task
+        found = main_text(pages, **options)
+        assert found.columns == ["page_id", "url", "text"]
+        found = [(r.page_id, r.text) for r in found.collect()]
+        assert sorted(found, key=str) == sorted([(n, "\n".join(t)) for n, t in want.items()] + odd, key=str)
 
 
 def test_no_pages(spark):
