@@ -127,13 +127,15 @@ def mix_sources(
     block_words: int = 64,
     shard_words: int = 1 << 20,
     seed: int = 7,
+    place_by: list[str] | None = None,
 ) -> DataFrame:
     """Choose how many words of every document go into the mix.
 
     Blocks of ``block_words`` words are shared out to the sources, then to bundles of each source's
     shards, then to the shards, by :func:`highest_quotients`. A shard lays its documents end to end
     in seeded order and takes its quota of blocks. A source has as many shards as it needs to keep
-    each near ``shard_words``, so a large source is spread over many tasks.
+    each near ``shard_words``, so a large source is spread over many tasks. The order comes from a hash
+    of the columns ``place_by`` (default: id and text, so rows without an id are spread too).
 
     Returns the id column, ``size`` (words), ``source_size``, ``target`` (of the source) and
     ``taken`` (words taken, repeats counted; at most ``max_repeats`` times the size). Null texts
@@ -144,6 +146,7 @@ def mix_sources(
             F.col(id_column).alias("id"),
             F.col(source_column).cast("string").alias("source"),
             F.regexp_count(F.coalesce(F.col(text_column), F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
+            F.xxhash64(*(place_by or [id_column, text_column]), F.lit(seed)).alias("place"),
         ),
         "document-sizes",
     )
@@ -156,10 +159,9 @@ def mix_sources(
         "source-targets",
     )
 
-    place = F.xxhash64("id", F.lit(seed))
-    shard = F.pmod(place, F.ceil((F.col("source_size") + 1) / shard_words))
+    shard = F.pmod("place", F.ceil((F.col("source_size") + 1) / shard_words))
     placed = sizes.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
-        "id", "name", "size", "source_size", "target", "source_blocks", place.alias("place"), shard.alias("shard")
+        "id", "name", "size", "source_size", "target", "source_blocks", "place", shard.alias("shard")
     )
     bundle = F.pmod("shard", F.ceil(F.sqrt(F.ceil((F.first("source_size") + 1) / shard_words))))
     shards = saved(

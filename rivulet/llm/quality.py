@@ -19,6 +19,8 @@ SHAPES = 509  # shape buckets; as many for pairs of neighbouring shapes
 WORDS = 2039  # buckets of words, without case and signs at their ends
 TERMS = 2 * SHAPES + 1 + WORDS
 _ROWS = 512
+_WEIGHED = pa.schema({"id": pa.string(), "terms": pa.binary(), "weights": pa.binary(), "label": pa.int32()})
+_MODEL = ["projection", "vectors", "labels"]
 
 #: What each byte of UTF-8 text counts as: small letter, capital, digit, or the sign itself.
 _CLASSES = np.frombuffer(
@@ -124,10 +126,12 @@ def fit(
 ) -> Neighbours:
     """Learn from at most ``max_labelled`` labelled documents (``id``, ``body``; ``id``, ``label``).
 
-    Only their terms with a weight reach the driver, where each document then takes 12 KB.
+    Tasks weigh the terms, and one of them fits the model from those weights: at most 12 KB a document,
+    so ``max_labelled`` bounds its memory. Only the model reaches the driver, about 3 MB with these
+    defaults.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), _ROWS):
                 batch = whole.slice(at, _ROWS)
@@ -142,13 +146,20 @@ def fit(
                     ["id", "terms", "weights", "label"],
                 )
 
-    sample = labelled_sample(docs, labels, max_labelled)
-    rows = sample.mapInArrow(run, "id string, terms binary, weights binary, label int").toPandas()
-    rows = rows.sort_values(["id", "terms", "weights"])
-    weights = np.zeros((len(rows), TERMS), np.float32)
-    for own, terms, values in zip(weights, rows["terms"], rows["weights"], strict=True):
-        own[np.frombuffer(terms, np.uint16)] = np.frombuffer(values, np.float32)
-    return Neighbours.fit(weights, rows["label"].to_numpy(), dimensions, votes, sharpness)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, schema=_WEIGHED)
+        rows = rows.sort_by([(name, "ascending") for name in ("id", "terms", "weights")])
+        weights = np.zeros((len(rows), TERMS), np.float32)
+        for own, terms, values in zip(weights, rows["terms"], rows["weights"], strict=True):
+            own[np.frombuffer(terms.as_buffer(), np.uint16)] = np.frombuffer(values.as_buffer(), np.float32)
+        model = Neighbours.fit(weights, rows["label"].to_numpy(), dimensions, votes, sharpness)
+        parts = [part.astype(np.float32).tobytes() for part in (model.projection, model.vectors, model.labels)]
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.binary()) for part in parts], _MODEL)
+
+    weighed = labelled_sample(docs, labels, max_labelled).mapInArrow(weigh, "id string, terms binary, weights binary, label int")
+    learned = weighed.repartition(1).mapInArrow(learn, ", ".join(f"{part} binary" for part in _MODEL)).first()
+    parts = [np.frombuffer(part, np.float32) for part in learned or (bytes(4 * TERMS * dimensions), b"", b"")]
+    return Neighbours(parts[0].reshape(TERMS, -1), parts[1].reshape(len(parts[2]), -1 if len(parts[2]) else 0), parts[2], votes, sharpness)
 
 
 def score_quality(docs: DataFrame, model: Neighbours, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
