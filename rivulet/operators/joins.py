@@ -64,18 +64,25 @@ def windowed_join(
     carry a watermark on its time. Output: the key, the other columns of both sides except
     their times, then ``window_start, window_end``.
 
-    Join state for one key lives in one state partition. With ``salt_buckets > 1`` (inner joins
-    only) the right side is spread by a row hash and the left side copied once per bucket, so a
-    hot key's state is split over that many partitions.
+    Join state for one key lives in one state partition. With ``salt_buckets > 1`` the right side is
+    spread by a row hash and the left side copied once per bucket, so a hot key's state is split
+    over that many partitions. For a left join, the left rows without a match are then found by a
+    second join, in which they are spread, with one row for each key and window of the right side.
     """
     if delay:
         left = left.withWatermark(left_time, delay)
         right = right.withWatermark(right_time, delay)
     lw = left.withColumn("window", window_of(left_time, duration)).drop(left_time)
     rw = right.withColumn("window", window_of(right_time, duration)).drop(right_time)
-    if salt_buckets > 1 and how == "inner":
-        rw, lw = salt_sides(rw, lw, salt_buckets)
-        joined = lw.join(rw, on=[key, "window", SALT], how=how).drop(SALT)
+    if salt_buckets > 1 and how in ("inner", "left"):
+        pairs, copies = salt_sides(rw, lw, salt_buckets)
+        joined = copies.join(pairs, on=[key, "window", SALT], how="inner").drop(SALT)
+        if how == "left":
+            present = rw.select(key, "window").dropDuplicates([key, "window"]).withColumn("_present", F.lit(True))
+            rows, present = salt_sides(lw, present, salt_buckets)
+            alone = rows.join(present, on=[key, "window", SALT], how="left").filter("_present is null")
+            alone = alone.drop("_present", SALT)
+            joined = joined.unionByName(alone, allowMissingColumns=True)
     else:
         joined = lw.join(rw, on=[key, "window"], how=how)
     return flatten_window(joined)

@@ -178,7 +178,7 @@ def cell_pivot(cells: DataFrame, families: tuple[str, ...] = VALUE_COLUMNS) -> D
     Writes are ordered by ``(ts_ms, seq)``. A delete with a null family masks every cell of its
     row not newer than itself; with a family, only that cell. A cell shows its newest put unless
     a delete at or after it masks it (then every older put is masked too). One row per
-    ``row_key`` with at least one visible value; empty text is a value.
+    ``row_key`` with at least one visible value that isn't null; empty text is a value.
     """
     order = F.struct(F.col("ts_ms"), F.col("seq"))
     put = F.col("op") == "put"
@@ -204,10 +204,16 @@ def cell_pivot(cells: DataFrame, families: tuple[str, ...] = VALUE_COLUMNS) -> D
             & unmasked(put_at, F.col(f"_{fam}_delete"))
         )
 
-    any_visible = visible(families[0])
-    for fam in families[1:]:
-        any_visible = any_visible | visible(fam)
-    shown = merged.filter(any_visible)
-    return shown.select(
+    shown = merged.select(
         "row_key", *[F.when(visible(fam), F.col(fam)).alias(fam) for fam in families]
     )
+    return shown.filter(F.coalesce(*families).isNotNull())
+
+
+def replace_rows(table: DataFrame, writes: DataFrame, key: str, order: str) -> DataFrame:
+    """The table after whole rows are written to it one after the other, by ``order``: each replaces
+    the row with its key, or adds one. Writing the same rows again changes nothing."""
+    values = [name for name in table.columns if name != key]
+    last = writes.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(F.struct(*values), order).alias("_row"))
+    last = last.select(key, *[F.col(f"_row.{name}").alias(name) for name in values])
+    return table.join(last, key, "left_anti").unionByName(last)

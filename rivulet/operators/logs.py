@@ -100,11 +100,20 @@ def late_records(records: DataFrame, delay_us: int, block_size: int = 1 << 16) -
     return rows.withColumn("behind_us", behind).filter(F.col("behind_us") > delay_us).drop("ahead")
 
 
-def with_arrival_day(records: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+def with_arrival_day(
+    records: DataFrame, earlier: DataFrame | None = None, block_size: int = 1 << 16
+) -> DataFrame:
     """Add ``arrival_day``: the UTC date that the record's partition had reached with it. A record
-    stamped late arrives on the day of the records before it."""
-    rows = _with_progress(records, block_size)
-    return rows.withColumn("arrival_day", utc_date(F.greatest("timestamp", "ahead"))).drop("ahead")
+    stamped late arrives on the day of the records before it.
+
+    If the lower offsets came in before, ``earlier`` has the greatest timestamp among them
+    (``newest``) for each ``partition``."""
+    rows = _with_progress(records, block_size).withColumn("_earlier", F.lit(None).cast("timestamp"))
+    if earlier is not None:
+        known = earlier.select("partition", F.col("newest").alias("_earlier"))
+        rows = rows.drop("_earlier").join(known, "partition", "left")
+    reached = F.greatest("timestamp", "ahead", "_earlier")
+    return rows.withColumn("arrival_day", utc_date(reached)).drop("ahead", "_earlier")
 
 
 def first_records(records: DataFrame, n: int) -> DataFrame:

@@ -61,6 +61,17 @@ def row_history(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.row_history(read_table(spark, tables, MUTATIONS))
 
 
+COW_THEN_BULL = """
+    SELECT * FROM VALUES (1, 11, 'Cow', 'Big'), (2, 11, 'Bull', 'Big') AS writes (write_no, id, name, size)
+"""
+
+
+def literal_upsert(spark: SparkSession, tables: str, rows: str = COW_THEN_BULL) -> DataFrame:
+    """The current table after rows given as SQL literals are written to it, in order of ``write_no``."""
+    current = keyed.table_state(read_table(spark, tables, MUTATIONS)).select(*COLUMNS)
+    return keyed.replace_rows(current, spark.sql(rows), "id", "write_no")
+
+
 def keyed_export(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Export the current table to Parquet at ``path``, replacing any earlier export there;
     read it back."""

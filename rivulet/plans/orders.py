@@ -23,10 +23,11 @@ from rivulet.functions.records import (
 )
 from rivulet.operators import dedup, joins
 from rivulet.session import job_folder
+from rivulet.sources.catalog import replace_bucketed
 from rivulet.sources.logs import stream_archive
 from rivulet.streaming import sinks
 from rivulet.streaming.runner import await_end
-from rivulet.streaming.tables import merge_changes, read_keyed, register_live_table
+from rivulet.streaming.tables import merge_changes, read_keyed
 from rivulet.tables import read_table, stream_table
 
 FEED_TABLE = "order_feed"
@@ -62,13 +63,24 @@ def items_parse(spark: SparkSession, tables: str, folder: str | None = None) ->
 
 
 def stream_static_join(
-    spark: SparkSession, tables: str, salt_buckets: int = 1, folder: str | None = None
+    spark: SparkSession,
+    tables: str,
+    salt_buckets: int = 1,
+    folder: str | None = None,
+    items_table: str | None = None,
 ) -> DataFrame:
     """Each order event joined to the rows of the static order-items table with its order id.
-    ``salt_buckets`` spreads a hot order id over that many tasks."""
-    items = read_table(spark, tables, ITEMS_TABLE).select("order_id", "order_item_id", "product_id")
+
+    ``items_table`` names a catalog table, such as :func:`refresh_items` keeps; it is bucketed by order id,
+    so a micro-batch shuffles its events but not the table. Without a name, the rows of
+    ``order_items`` are used as they are. ``salt_buckets`` spreads a hot order id over that many tasks.
+    """
+    items = spark.table(items_table) if items_table else read_table(spark, tables, ITEMS_TABLE)
     joined = joins.stream_static_join(
-        feed_stream(spark, tables), items, "order_id", salt_buckets=salt_buckets
+        feed_stream(spark, tables),
+        items.select("order_id", "order_item_id", "product_id"),
+        "order_id",
+        salt_buckets=salt_buckets,
     )
     selected = joined.select(
         "order_id",
@@ -82,6 +94,13 @@ def stream_static_join(
     return spark.read.parquet(run.output)
 
 
+def static_items_join(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Load the order-items table into the catalog, and join the stream of order events to it."""
+    name = "order_items_static"
+    replace_bucketed(read_table(spark, tables, ITEMS_TABLE), name, "order_id")
+    return stream_static_join(spark, tables, folder=folder, items_table=name)
+
+
 def _windowed(spark, tables, how, duration, delay, salt_buckets=1, folder=None):
     orders = feed_stream(spark, tables).select("order_id", "order_receive_time")
     items = item_stream(spark, tables, watermark=delay).select(
@@ -120,11 +139,12 @@ def stream_left_join(
     tables: str,
     duration: str = "10 minutes",
     delay: str = "10 minutes",
+    salt_buckets: int = 1,
     folder: str | None = None,
 ) -> DataFrame:
     """As the inner join, plus each unmatched order event with null item columns, released
     once the watermark passes its window."""
-    return _windowed(spark, tables, "left", duration, delay, folder=folder)
+    return _windowed(spark, tables, "left", duration, delay, salt_buckets, folder)
 
 
 def feed_dedup(
@@ -266,14 +286,15 @@ def summaries(spark: SparkSession, tables: str, folder: str | None = None) -> Da
 
 
 def refresh_items(
-    spark: SparkSession, tables: str, folder: str | None = None, view: str = "order_items_current"
+    spark: SparkSession, tables: str, folder: str | None = None, name: str = "order_items_current"
 ) -> DataFrame:
     """Add the items that only the item records have to the static order-items table, so that
     joins with it miss none.
 
     Rows of the table stay as they are, exact repeats once. Of several records of a missing item
     the newest counts. Records without an order id or a whole item number are written to
-    ``<folder>/unusable``. The result is written to ``<folder>/items``, and ``view`` then names it.
+    ``<folder>/unusable``. The result replaces the catalog table ``name``, which
+    :func:`stream_static_join` can join to.
     """
     folder = folder or job_folder(spark, "order_items_refresh")
     known = read_table(spark, tables, ITEMS_TABLE).distinct()
@@ -303,6 +324,4 @@ def refresh_items(
     missing = newest.join(known, ["order_id", "order_item_id"], "left_anti").select(
         "order_id", "order_item_id", *[f"item.{c}" for c in known.columns if c not in PART_KEY]
     )
-    known.unionByName(missing).write.mode("overwrite").parquet(f"{folder}/items")
-    register_live_table(spark, view, f"{folder}/items")
-    return spark.table(view)
+    return replace_bucketed(known.unionByName(missing), name, "order_id")

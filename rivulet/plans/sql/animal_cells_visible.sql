@@ -18,14 +18,7 @@ shown AS (
         CASE WHEN size_put IS NOT NULL
               AND (row_delete IS NULL OR struct_pack(t := size_put.t, s := size_put.s) > row_delete)
               AND (size_delete IS NULL OR struct_pack(t := size_put.t, s := size_put.s) > size_delete)
-             THEN size_put.v END AS size,
-        (name_put IS NOT NULL
-              AND (row_delete IS NULL OR struct_pack(t := name_put.t, s := name_put.s) > row_delete)
-              AND (name_delete IS NULL OR struct_pack(t := name_put.t, s := name_put.s) > name_delete))
-        OR (size_put IS NOT NULL
-              AND (row_delete IS NULL OR struct_pack(t := size_put.t, s := size_put.s) > row_delete)
-              AND (size_delete IS NULL OR struct_pack(t := size_put.t, s := size_put.s) > size_delete))
-            AS any_visible
+             THEN size_put.v END AS size
     FROM marks
 )
-SELECT row_key, name, size FROM shown WHERE any_visible
+SELECT row_key, name, size FROM shown WHERE name IS NOT NULL OR size IS NOT NULL

@@ -37,9 +37,12 @@ from rivulet.sources.logs import (
     stream_archive_folder,
     with_receive_day,
 )
+from rivulet.sources.replay import stream_throttled
 from rivulet.streaming import sinks
 from rivulet.streaming.runner import await_end, stop_all, wait_loop
+from rivulet.streaming.state import open_windows
 from rivulet.streaming.tables import register_live_table
+from rivulet.tables import table_path
 
 TOPIC_TABLE = "tip_log"
 ARRIVAL = (
@@ -186,6 +189,25 @@ def window_count_append(
     return spark.read.parquet(run.output)
 
 
+def open_window_counts(
+    spark: SparkSession,
+    tables: str,
+    stop: datetime = datetime(2024, 3, 8, tzinfo=UTC),
+    delay: str = "1 day",
+    folder: str | None = None,
+) -> DataFrame:
+    """Count records stamped before ``stop`` per 2-minute window, stop, and return the windows still open.
+
+    Windows that the watermark has passed are in ``<folder>/output``. The others and their counts
+    so far are read from the checkpoint, which a later run with the same folder can go on from.
+    """
+    raw = stream_archive(spark, tables, TOPIC_TABLE).filter(F.col("timestamp") < F.lit(stop))
+    unique = unique_stream_records(raw.withWatermark("timestamp", delay))
+    counts = windows.window_counts(unique, "timestamp", "2 minutes")
+    run = sinks.run_to_parquet(counts, folder or job_folder(spark, "tip_open_windows"))
+    return open_windows(spark, run.checkpoint)
+
+
 def count_arrivals(
     spark: SparkSession,
     archive: str,
@@ -360,25 +382,31 @@ def restartable_parse(spark: SparkSession, archive: str, folder: str) -> sinks.S
     return sinks.run_to_parquet(parse_tips(stream), folder)
 
 
-def delivery_batches(
-    spark: SparkSession, archive: str, folder: str, max_files_per_trigger: int = 1
-) -> DataFrame:
-    """Replay an archive folder as a throttled stream and record which micro-batch delivered
-    each record: ``partition, offset, batch_id``.
+def delivery_batches(spark: SparkSession, archive: str, folder: str, limit: int = 5) -> DataFrame:
+    """Replay an archived topic at most ``limit`` records per micro-batch and record which batch
+    delivered each record: ``partition, offset, batch_id``.
 
-    The file source throttles by files, so an archive laid out as files of at most n
-    consecutive offsets, written in offset order, is replayed at most n records per file per
-    trigger, as a topic read with ``maxOffsetsPerTrigger`` would be. Each batch overwrites its
-    own folder, so a replayed batch keeps its id and adds nothing.
+    Each batch overwrites its own folder, so a replayed batch keeps its id and adds nothing. A
+    call with the same ``folder`` goes on after the last finished batch.
     """
-    stream = unique_stream_offsets(stream_archive_folder(spark, archive, max_files_per_trigger))
 
     def tag(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch.select("partition", "offset"), f"{folder}/output", batch_id)
 
-    await_end(sinks.foreach_batch_sink(stream, tag, f"{folder}/checkpoint"))
-    delivered = spark.read.parquet(f"{folder}/output")
-    return delivered.select("partition", "offset", F.col("batch_id").cast("long").alias("batch_id"))
+    stream = stream_throttled(spark, archive, limit)
+    query = sinks.foreach_batch_sink(stream, tag, f"{folder}/checkpoint", trigger=None)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    delivered = spark.read.schema("partition int, offset long, batch_id long").parquet(f"{folder}/output")
+    return delivered.select("partition", "offset", "batch_id")
+
+
+def throttled(spark: SparkSession, tables: str, limit: int = 5, folder: str | None = None) -> DataFrame:
+    """The topic from its first offsets, at most ``limit`` records per micro-batch, each with its batch."""
+    folder = folder or job_folder(spark, "tip_throttled")
+    return delivery_batches(spark, table_path(tables, TOPIC_TABLE), folder, limit)
 
 
 def parquet_stream_sink(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:

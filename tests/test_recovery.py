@@ -96,41 +96,30 @@ def test_small_batches_leave_a_large_keyed_table_in_place(spark):
 
 
 def test_throttled_replay_delivers_at_most_n_records_per_batch(spark):
-    import datetime as dt
-
-    import pyarrow as pa
-    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
 
+    from rivulet import schemas
     from rivulet.plans import tips
-
-    # A made-up two-partition archive, laid out as files of at most 5 consecutive offsets.
-    archive = folder()
-    schema = pa.schema(
-        [("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
-         ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())]
-    )
-    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
-    number = 0
-    for first in range(0, 23, 5):
-        for partition, size in ((0, 23), (1, 12)):
-            offsets = [o for o in range(first, first + 5) if o < size]
-            if not offsets:
-                continue
-            rows = [
-                {"key": None, "value": b"{}", "topic": "tips", "partition": partition, "offset": o,
-                 "timestamp": start + dt.timedelta(seconds=o), "timestampType": 0}
-                for o in offsets
-            ]
-            path = os.path.join(archive, f"part-{number:03d}.parquet")
-            pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
-            os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
-            number += 1
-    tagged = tips.delivery_batches(spark, archive, folder()).collect()
+    from rivulet.sources.replay import next_offsets
+
+    # A made-up archive of two partitions with 23 and 12 records, of which some lie there twice.
+    archive, job = folder(), folder()
+    made = spark.range(23).select("id", F.explode(F.array(F.lit(0), F.lit(1))).alias("p")).filter("p = 0 or id < 12")
+    given = {"offset": F.col("id"), "partition": F.col("p"), "topic": F.lit("tips"), "timestamp": F.timestamp_seconds("id")}
+    records = made.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.LOG_RECORD])
+    records.unionAll(records.filter("offset % 4 = 0")).repartition(3).write.mode("overwrite").parquet(archive)
+    tagged = tips.delivery_batches(spark, archive, job).collect()
     assert sorted((r["partition"], r["offset"]) for r in tagged) == [(0, o) for o in range(23)] + [(1, o) for o in range(12)]
     per_batch = {}
     for r in tagged:
         per_batch[r["batch_id"]] = per_batch.get(r["batch_id"], 0) + 1
-    assert max(per_batch.values()) <= 5 and min(per_batch) == 0
+    assert per_batch == dict.fromkeys(range(7), 5)
     for partition in (0, 1):
         ids = [r["batch_id"] for r in sorted((r for r in tagged if r["partition"] == partition), key=lambda r: r["offset"])]
         assert ids == sorted(ids)
+
+    # started again after more records have come, it goes on from its checkpoint
+    records.filter("partition = 1").withColumn("offset", F.col("offset") + 12).write.mode("append").parquet(archive)
+    more = tips.delivery_batches(spark, archive, job)
+    assert more.count() == 47 == more.distinct().count() and more.filter("batch_id < 7").count() == 35
+    assert next_offsets({"0": 5, "1": 2}, {"0": 6, "1": 2, "2": 40}, 10) == {"0": 6, "1": 2, "2": 9}
