@@ -54,3 +54,11 @@ def test_scan_of_odd_documents(spark):
         4: [("assign", 500_000, 500_016), ("guess", 500_006, 500_016)],
     }
     assert scan_secrets(docs.limit(0)).count() == 0
+
+
+def test_prose_about_a_secret_is_none_but_a_passphrase_is(spark):
+    prose = "In the end the secret is consistency in training, and the password is nevertheless forgotten."
+    rows = [(i, prose) for i in range(5)] + [(5, 'passphrase: "correct horse battery staple"'), (6, "token: 'two words'")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [r.text[f.start : f.end] for f in r.findings] for r in scan_secrets(docs).join(docs, "doc_id").collect()}
+    assert found == {i: [] for i in range(5)} | {5: ["correct horse battery staple"], 6: []}
