@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.storage import saved
 from rivulet.llm.words import pieces, split_words
 
 ASSIGNMENT = re.compile(
@@ -162,7 +163,8 @@ def frequent_words(docs: DataFrame, text_column: str, limit: int) -> list[str]:
 
     words = docs.select(F.col(text_column).alias("body")).mapInArrow(run, "word string, n long")
     top = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [row["word"] for row in top.collect()]
+    rows = saved(top, "frequent-words").collect()  # a task, not the driver, merges the partitions' lists
+    return [row["word"] for row in sorted(rows, key=lambda row: (-row["n"], row["word"]))]
 
 
 def scan_secrets(
