@@ -65,6 +65,6 @@ def test_a_stop_between_two_writes_changes_nothing(spark, tmp_path, monkeypatch)
 
 
 def test_an_empty_archive(spark, tmp_path):
-    topic(spark, FIRST and [(0, "2024-03-01 10:00:00")]).limit(0).write.parquet(str(tmp_path / "archive"))
+    topic(spark, [(0, "2024-03-01 10:00:00")]).limit(0).write.parquet(str(tmp_path / "archive"))
     assert tip_ingest.ingest(spark, str(tmp_path / "archive"), str(tmp_path / "job")).count() == 0
     assert tip_ingest.read_tips(spark, str(tmp_path / "job")).count() == 0
