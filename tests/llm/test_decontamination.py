@@ -3,8 +3,19 @@
 import random
 
 import numpy as np
-
-from rivulet.llm.decontamination import GAP, MATCH, MISMATCH, align, contaminated, may_align
+import pytest
+
+from rivulet.llm.decontamination import (
+    GAP,
+    MATCH,
+    MISMATCH,
+    align,
+    benchmark_terms,
+    contaminated,
+    may_align,
+    pair_keys,
+    rare_words,
+)
 
 DOCS = "doc_id long, text string, item string, score string, seed string"
 ITEMS = "item_id long, text string, id string"
@@ -66,6 +77,46 @@ def test_finds_an_edited_copy_that_many_documents_share(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(31))
 
 
+@pytest.mark.parametrize("common_items", [0, 2, 1000])
+def test_search_matches_aligning_all_pairs(spark, common_items):
+    rng = random.Random(8)
+    phrase = "which of the following is true".split()
+    items = [phrase + words(rng, rng.randrange(0, 14)) for _ in range(40)] + [["the"] * 6, ["a", "b"]]
+    docs = [words(rng, 3) + phrase + words(rng, 12) for _ in range(20)]
+    for item in items:
+        own = [w if rng.random() < 0.85 else "changed" for w in item]
+        docs.append(words(rng, 9) + own + words(rng, 9))
+    found = contaminated(
+        spark.createDataFrame([(i, " ".join(d), "", "", "") for i, d in enumerate(docs)], DOCS),
+        spark.createDataFrame([(i, " ".join(t), "") for i, t in enumerate(items)], ITEMS),
+        common_items=common_items,
+    )
+    code = {w: n for n, w in enumerate({w for text in docs + items for w in text})}
+
+    def seeds(text):
+        return {tuple(text[k : k + 4]) for k in range(len(text) - 3)}
+
+    want = {
+        (i, j)
+        for i, doc in enumerate(docs)
+        for j, item in enumerate(items)
+        if seeds(doc) & seeds(item)
+        and plain_score(np.array([code[w] for w in doc]), np.array([code[w] for w in item])) >= MATCH * len(item) / 2
+    }
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+
+
+def test_a_common_phrase_does_not_pair_all_documents_with_all_items(spark):
+    rng = random.Random(9)
+    phrase = "which of the following is true"
+    texts = [f"{phrase} {' '.join(words(rng, 20))}" for _ in range(600)]
+    terms = benchmark_terms(spark.createDataFrame(enumerate(texts), "item long, item_text string"), 4)
+    seeds = terms.selectExpr("item", "explode(seeds) as seed").distinct()
+    common = seeds.groupBy("seed").count().filter("count > 8").select("seed")
+    keys = pair_keys(seeds, common, rare_words(terms, 0.5))
+    assert keys.groupBy("key").count().agg({"count": "max"}).first()[0] < 20
+
+
 def test_pairs_left_unaligned_could_not_reach_the_score():
     rng = np.random.default_rng(5)
     for _ in range(300):
