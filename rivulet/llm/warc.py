@@ -30,7 +30,7 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 
 class Record(NamedTuple):
     kind: str
-    page: str
+    page: str | None
     url: str
     payload: bytes
     payload_bytes: int
@@ -48,7 +48,7 @@ def _fields(pairs: list[tuple[str, object]]) -> bytes:
 
 
 def write_record(page: object, url: str | None, payload: bytes, refers_to: object, captured: str) -> bytes:
-    """One record as a gzip member. A page that repeats another's payload becomes a revisit: it
+    """One record as a gzip member; a page without an id has an empty one. A page that repeats another's payload becomes a revisit: it
     keeps the HTTP head, with the payload's length, and names the record that has the payload."""
     http = b"HTTP/1.1 200 OK\r\n" + _fields(
         [("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload))]
@@ -57,7 +57,7 @@ def write_record(page: object, url: str | None, payload: bytes, refers_to: objec
     head = b"WARC/1.1\r\n" + _fields(
         [
             ("WARC-Type", "response" if refers_to is None else "revisit"),
-            ("WARC-Record-ID", f"<{_RECORD_ID}{page}>"),
+            ("WARC-Record-ID", f"<{_RECORD_ID}{'' if page is None else page}>"),
             ("WARC-Date", captured),
             ("WARC-Target-URI", url),
             ("WARC-Payload-Digest", "sha1:" + payload_digest(payload)),
@@ -88,7 +88,7 @@ def read_record(record: bytes) -> Record:
     page, refers_to = (
         (fields.get(name) or "").strip("<>").removeprefix(_RECORD_ID) for name in ("warc-record-id", "warc-refers-to")
     )
-    return Record(kind, page, fields.get("warc-target-uri", ""), payload, length, digest, refers_to or None)
+    return Record(kind, page or None, fields.get("warc-target-uri", ""), payload, length, digest, refers_to or None)
 
 
 def _member(archive: BinaryIO, start: int) -> tuple[bytes, int] | None:
@@ -141,7 +141,9 @@ def write_archives(
     """Write one record per page to ``folder``, an archive per task; returns ``path`` and ``bytes``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id
-    holds the payload and the others revisit it. Null pages have an empty payload. Only archives
+    holds the payload and the others revisit it. Pages without an id come back without one; they
+    revisit a page with an id, and hold their payload if there is none. So do all rows that repeat the
+    smallest id. Null pages have an empty payload. Only archives
     of finished tasks are listed, so what a lost task leaves behind is never read.
     """
     source = pages.select(
@@ -152,8 +154,10 @@ def write_archives(
     digests = source.select("id", F.sha1("payload").alias("digest"), F.length("payload").alias("size"))
     digests = saved(digests.filter(F.col("size") >= min_revisit_bytes), "payload-digests")
     first = digests.groupBy("digest", "size").agg(F.min("id").alias("refers_to"), F.count("*").alias("pages"))
-    revisits = digests.join(first.filter("pages > 1"), ["digest", "size"]).filter("id != refers_to")
-    revisits = saved(revisits.select("id", "digest", "refers_to").distinct(), "revisits")
+    revisits = digests.join(first.filter("pages > 1"), ["digest", "size"]).filter("not id <=> refers_to")
+    revisits = saved(
+        revisits.select(F.col("id").alias("page"), F.col("digest").alias("same"), "refers_to").distinct(), "revisits"
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = fs.FileSystem.from_uri(folder)
@@ -167,14 +171,17 @@ def write_archives(
                     size += len(record)
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "bytes": [size]})
 
-    told = source.withColumn("digest", F.sha1("payload")).join(revisits, ["id", "digest"], "left")
+    repeats = F.col("id").eqNullSafe(F.col("page")) & (F.col("digest") == F.col("same"))
+    told = source.withColumn("digest", F.sha1("payload")).join(revisits, repeats, "left")
     listed = told.select("id", "url", "payload", "refers_to").mapInArrow(run, "path string, bytes long")
     return saved(listed, "archives")
 
 
-def read_archives(archives: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
+def read_archives(archives: DataFrame, range_bytes: int = 8 << 20, max_tasks: int = 20_000) -> DataFrame:
     """Every record of the archives (``path``, ``bytes``), read in ranges of ``range_bytes``.
 
+    Each range is a task's, or several are where there are more than ``max_tasks``.
+
     Returns ``kind``, ``page``, ``url``, ``payload``, ``payload_bytes``, ``payload_digest`` (base 32)
     and ``refers_to``. Revisits have no payload of their own, but its length and digest.
     """
@@ -200,7 +207,7 @@ def read_archives(archives: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(held, arrow)
 
     total = archives.agg(F.sum(F.ceil(F.col("bytes") / range_bytes))).first()[0] or 1
-    return ranges.repartition(max(1, ceil(total))).mapInArrow(run, schema)
+    return ranges.repartition(min(max(1, ceil(total)), max_tasks)).mapInArrow(run, schema)
 
 
 def archive_folder(pages: DataFrame) -> str:

@@ -44,3 +44,14 @@ def test_pages_come_back_and_repeats_become_revisits(spark):
     kinds = {int(r.page): r.kind for r in read_archives(larger).collect()}
     assert [i for i, kind in kinds.items() if kind == "revisit"] == [3]
     assert read_archives(write_archives(pages.limit(0), f"{folder}/none", DATE)).count() == 0
+
+
+def test_pages_without_an_id_come_back_without_one(spark):
+    rows = [(None, "a"), (4, "a"), (None, "a"), (None, "b"), (None, "b"), (None, None)]
+    pages = spark.createDataFrame([(i, None, t) for i, t in rows], "page_id long, url string, html string")
+    archives = write_archives(pages, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/all", DATE)
+    found = read_archives(archives, range_bytes=200, max_tasks=2).collect()
+    told = sorted((r.page or "", r.kind, r.refers_to or "", bytes(r.payload)) for r in found)
+    assert told == sorted(
+        [("4", "response", "", b"a"), ("", "response", "", b"")] + 2 * [("", "revisit", "4", b""), ("", "response", "", b"b")]
+    )
