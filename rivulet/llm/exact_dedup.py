@@ -45,27 +45,34 @@ def _slot(key: str, bits: int) -> Column:
 
 
 def build_index(
-    keyed: DataFrame, texts: DataFrame, capacity: int = 1 << 15, directory_bits: int = 12
+    keyed: DataFrame, texts: DataFrame, directory: DataFrame, directory_bits: int = 12, range_bits: int = 4
 ) -> DataFrame:
-    """One entry per distinct text, stored by bucket.
+    """Write one entry per distinct text, in a folder for each bucket, and read the index back.
 
-    ``keyed`` has the key of each text (``key``) and ``texts`` the texts too (``id``, ``key``,
-    ``body``). Grouping by key and body compares the texts byte by byte; copies meet inside
-    their tasks first, so a text that fills a third of the rows sends one row per task.
+    ``keyed`` has ``id``, ``row``, ``key`` and ``text_sha256`` of each document and ``texts`` has ``key``
+    and ``body``. Grouping by key and body compares the texts byte by byte; copies meet inside their
+    tasks first, so a text that fills a third of the rows sends one row per task. A task then owns
+    some of the ``2 ** range_bits`` key ranges of a bucket, and chains the texts there that share a key.
     """
-    directory = grow_directory(keyed.select("key").distinct(), capacity, directory_bits)
+    order = F.struct(F.col("id").isNull(), F.col("id"), F.col("row"))
+    first = keyed.groupBy("key", "text_sha256").agg(F.min_by(F.struct("id", "row"), order).alias("first"))
     entries = (
         texts.groupBy("key", "body")
-        .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
+        .agg(F.count("*").alias("group_size"))
+        .select("key", F.sha2("body", 256).alias("text_sha256"), "group_size")
+        .join(first, ["key", "text_sha256"])
+        .select("key", "text_sha256", "group_size", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row"))
     )
-    chain = Window.partitionBy("bucket", "key").orderBy("keep_id", "text_sha256")
-    owned = (
-        entries.withColumn("slot", _slot("key", directory_bits))
-        .join(F.broadcast(directory), "slot")  # at most 2 ** directory_bits rows
-        .withColumn("chain", F.row_number().over(chain))
-    )
-    return saved(owned.drop("slot", "depth"), "text-index")
+    key_range = F.expr(f"shiftrightunsigned(key, {64 - range_bits} - depth) & {(1 << range_bits) - 1}")
+    owned = _in_buckets(entries, directory, directory_bits).withColumn("range", key_range)
+    chain = F.row_number().over(Window.partitionBy("bucket", "range", "key").orderBy("keep_row"))
+    chained = owned.repartition("bucket", "range").withColumn("chain", chain)
+    return saved(chained.drop("range", "depth"), "text-index", by=["bucket"])
+
+
+def _in_buckets(keys: DataFrame, directory: DataFrame, bits: int) -> DataFrame:
+    """Look up the bucket of each key. The directory has at most ``2 ** bits`` rows."""
+    return keys.withColumn("slot", _slot("key", bits)).join(F.broadcast(directory), "slot").drop("slot")
 
 
 def exact_groups(
@@ -74,28 +81,33 @@ def exact_groups(
     text_column: str = "text",
     capacity: int = 1 << 15,
     key_bits: int = 64,
+    directory_bits: int = 12,
 ) -> DataFrame:
     """Find documents whose texts are equal after :func:`normalised`.
 
     Returns one row per document: the id column, ``keep_id`` (the smallest id of its group),
     ``group_size``, ``kept``, ``text_sha256`` and ``chain`` (its text's place among the texts
     that share its key, from 1). Null and empty texts are equal to each other. Null ids come
-    last: such a row stays only in a group without any id. Rows that repeat an id are copies like
-    any other. Other columns of ``docs`` are ignored, whatever their names. An empty table
-    gives an empty result. ``key_bits`` shortens the keys, which lengthens the chains.
+    last: such a row stays only in a group without any id. Just one row of each group is kept, also
+    where several have its smallest id. Other columns of ``docs`` are ignored, whatever their
+    names. An empty table gives an empty result. ``key_bits`` shortens the keys, which lengthens
+    the chains.
     """
     body = docs.select(F.col(id_column).alias("id"), normalised(F.col(text_column)).alias("body"))
     key = F.shiftrightunsigned(F.xxhash64("body"), 64 - key_bits)
     if key_bits < 64:
         key = F.shiftleft(key, 64 - key_bits)
     texts = body.select("id", key.alias("key"), "body")
-    keyed = saved(texts.select("id", "key", F.sha2("body", 256).alias("text_sha256")), "text-keys")
-    index = build_index(keyed, texts, capacity)
-    return keyed.join(index, ["key", "text_sha256"]).select(
+    hashed = texts.select("id", "key", F.sha2("body", 256).alias("text_sha256"))
+    keyed = saved(hashed.withColumn("row", F.monotonically_increasing_id()), "text-keys")
+    directory = saved(grow_directory(keyed.select("key").distinct(), capacity, directory_bits), "directory")
+    index = build_index(keyed, texts, directory, directory_bits)
+    looked_up = _in_buckets(keyed, directory, directory_bits).join(index, ["bucket", "key", "text_sha256"])
+    return looked_up.select(
         F.col("id").alias(id_column),
         "keep_id",
         "group_size",
-        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("row") == F.col("keep_row")).alias("kept"),
         "text_sha256",
         "chain",
     )

@@ -26,7 +26,7 @@ from rivulet.tables import read_table
 #: What :func:`exact_copies` returns, in DuckDB's SQL.
 EXACT_COPIES_SQL = r"""
 SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
-       doc_id = min(doc_id) OVER same AS kept, sha256(body) AS text_sha256
+       row_number() OVER (PARTITION BY body ORDER BY doc_id NULLS LAST) = 1 AS kept, sha256(body) AS text_sha256
 FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS body FROM documents)
 WINDOW same AS (PARTITION BY body)
 """

@@ -7,9 +7,10 @@ import re
 import duckdb
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
-from rivulet.llm.exact_dedup import exact_groups, grow_directory
+from rivulet.llm.exact_dedup import build_index, exact_groups, grow_directory
 from rivulet.llm.queries import EXACT_COPIES_SQL, exact_copies
 from rivulet.llm.simhash import fingerprint, near_duplicates
 from tests.compare import assert_same
@@ -57,6 +58,26 @@ def test_exact_groups_of_null_ids_and_of_no_rows(spark):
     assert exact_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_row_stays_of_rows_that_repeat_an_id(spark):
+    rows = [(3, "x", "", ""), (3, "x ", "", ""), (3, "x", "", ""), (5, "x", "", ""), (None, "y", "", ""), (None, "y", "", "")]
+    found = exact_groups(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted((r.text_sha256, r.group_size, r.keep_id) for r in found if r.kept) == sorted(
+        (hashlib.sha256(text).hexdigest(), size, keep) for text, size, keep in [(b"x", 3, 3), (b"x ", 1, 3), (b"y", 2, None)]
+    )
+    assert len(found) == len(rows)
+
+
+def test_index_is_stored_by_bucket(spark):
+    texts = spark.range(500).selectExpr("xxhash64(id) as key", "cast(id as string) as body")
+    keyed = texts.selectExpr("key", "sha2(body, 256) as text_sha256", "cast(body as long) as id", "cast(body as long) as row")
+    directory = grow_directory(keyed.select("key"), capacity=100, bits=6)
+    index = build_index(keyed, texts, directory, directory_bits=6)
+    stored = index.groupBy(F.regexp_extract(F.input_file_name(), "bucket=([0-9]+)", 1).cast("int").alias("folder"))
+    found = stored.agg(F.min("bucket").alias("low"), F.max("bucket").alias("high"), F.count("*").alias("texts")).collect()
+    assert sum(r.texts for r in found) == 500 and len(found) >= 5
+    assert all(r.folder == r.low == r.high and r.texts <= 100 for r in found)
+
+
 def test_directory_splits_only_overfull_buckets(spark):
     # all but one of the keys start with the same bits
     keys = spark.range(1000).selectExpr("id * 4 as key").unionAll(spark.sql("select -1L as key"))
