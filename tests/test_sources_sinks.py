@@ -147,3 +147,23 @@ def users_between(spark, tables):
     from rivulet.plans import users
 
     return users.lookup_between(spark, tables).count()
+
+
+def test_save_modes_parse_the_topic_once(spark, small_tables, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from rivulet.plans import tips
+
+    parsed = tips.parsed_tips(spark, small_tables)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        seen.add(1)
+        return value
+
+    counted = parsed.withColumn("offset", F.udf(count, "long").asNondeterministic()("offset"))
+    monkeypatch.setattr(tips, "parsed_tips", lambda *_: counted)
+    written = {r["mode"]: r["count"] for r in tips.write_modes(spark, small_tables).groupBy("mode").count().collect()}
+    rows = parsed.count()
+    assert written == {"append": 2 * rows, "overwrite": rows, "error": rows}
+    assert seen.value == rows
