@@ -149,6 +149,33 @@ def users_between(spark, tables):
     return users.lookup_between(spark, tables).count()
 
 
+def test_parquet_sink_splits_the_output_of_a_task_into_small_files(spark):
+    import glob
+
+    base = folder()
+    spark.range(23).coalesce(1).write.parquet(f"{base}/source")
+    source = spark.readStream.schema("id long").parquet(f"{base}/source")
+    run = sinks.run_to_parquet(source, f"{base}/sink", max_records_per_file=5)
+    sizes = [spark.read.parquet(file).count() for file in glob.glob(f"{run.output}/*.parquet")]
+    assert sorted(sizes) == [3, 5, 5, 5, 5]
+    assert sorted(r["id"] for r in spark.read.parquet(run.output).collect()) == list(range(23))
+
+
+def test_compaction_reads_small_files_in_parallel(spark):
+    from rivulet.plans import tips
+
+    base = folder()
+    spark.range(400).repartition(80).write.parquet(f"{base}/small")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("compaction", "")
+    compacted = tips.compact(spark, f"{base}/small", f"{base}/compacted")
+    assert len(compacted.inputFiles()) == 1
+    assert compacted.count() == 400
+    stages = {s for job in tracker.getJobIdsForGroup("compaction") for s in tracker.getJobInfo(job).stageIds}
+    wide = [s for s in stages if (info := tracker.getStageInfo(s)) and info.numCompletedTasks > 1]
+    assert len(wide) == 2  # one to count the files' sizes and rows, one to read the rows
+
+
 def test_save_modes_parse_the_topic_once(spark, small_tables, monkeypatch):
     from pyspark.sql import functions as F
 
