@@ -91,8 +91,7 @@ class Neighbours(NamedTuple):
         for at in range(0, len(weights), _ROWS):
             scaled = _unit(weights[at : at + _ROWS] * rarity)
             together += scaled.T @ scaled
-        values, axes = np.linalg.eigh(together)
-        projection = rarity[:, None] * axes[:, np.argsort(values)[::-1][:dimensions]].astype(np.float32)
+        projection = rarity[:, None] * _main_axes(together, dimensions)
         return cls(projection, _unit(weights @ projection), labels.astype(np.float32), votes, sharpness)
 
     def score(self, weights: np.ndarray) -> np.ndarray:
@@ -112,6 +111,25 @@ class Neighbours(NamedTuple):
         return ((similarity * self.labels[chosen]).sum(axis=1) + 1e-3 * usual) / (similarity.sum(axis=1) + 1e-3)
 
 
+def _main_axes(together: np.ndarray, count: int, rounds: int = 300) -> np.ndarray:
+    """Eigenvectors of the ``count`` largest eigenvalues of a symmetric matrix, as columns.
+
+    Twice as many vectors are multiplied by the matrix and straightened until the wanted ones stay
+    as they are. A full decomposition would need ten times the memory of the matrix.
+    """
+    start = np.random.default_rng(0).standard_normal((len(together), min(2 * count, len(together))), np.float32)
+    axes = np.linalg.qr(start)[0]
+    for _ in range(rounds):
+        moved = together @ axes
+        values, turn = np.linalg.eigh(axes.T @ moved)
+        values, turn = values[::-1][:count], turn[:, ::-1][:, :count]
+        found = axes @ turn
+        if np.linalg.norm(moved @ turn - found * values, axis=0).max() <= 1e-6 * values[0]:
+            break
+        axes = np.linalg.qr(moved)[0]
+    return found
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 

@@ -1,5 +1,8 @@
 """Quality and toxicity scores on held-out documents, and on odd ones."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -70,3 +73,25 @@ def test_neighbour_votes_match_plain_cosines():
         near = sorted(range(5), key=lambda i: -cosines[i])[:2]
         vote = sum(cosines[i] ** 2 * labels[i] for i in near) + 1e-3 * labels.mean()
         assert score == pytest.approx(vote / (sum(cosines[i] ** 2 for i in near) + 1e-3), abs=1e-4)
+
+
+def test_main_axes_match_a_full_decomposition():
+    rows = np.random.default_rng(3).standard_normal((300, 90)).astype(np.float32) / np.arange(1, 91, dtype=np.float32)
+    axes = quality._main_axes(rows.T @ rows, 12)
+    expected = np.linalg.eigh(rows.T @ rows)[1][:, ::-1][:, :12]
+    assert np.allclose(axes @ axes.T, expected @ expected.T, atol=1e-4)
+    assert quality._main_axes(np.zeros((5, 5), np.float32), 12).shape == (5, 5)
+
+
+def test_fitting_a_few_documents_takes_little_memory():
+    code = """
+import resource
+import numpy as np
+from rivulet.llm import quality
+weights = np.random.default_rng(1).random((200, quality.TERMS), np.float32) ** 9
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+quality.Neighbours.fit(weights, np.arange(200) % 2, 64, 15, 8.0)
+print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
+"""
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True)
+    assert int(done.stdout) < 200  # MB
