@@ -123,3 +123,34 @@ def test_throttled_replay_delivers_at_most_n_records_per_batch(spark):
     more = tips.delivery_batches(spark, archive, job)
     assert more.count() == 47 == more.distinct().count() and more.filter("batch_id < 7").count() == 35
     assert next_offsets({"0": 5, "1": 2}, {"0": 6, "1": 2, "2": 40}, 10) == {"0": 6, "1": 2, "2": 9}
+
+
+def test_throttled_replay_opens_only_the_blocks_of_a_batch(spark):
+    from pyspark.sql import functions as F
+
+    from rivulet import schemas
+    from rivulet.plans import tips
+    from rivulet.sources import replay
+
+    def archive(first, count):
+        given = {"offset": F.col("id"), "partition": F.lit(3), "topic": F.lit("tips"), "timestamp": F.timestamp_micros("id")}
+        columns = [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.LOG_RECORD]
+        return spark.range(first, first + count).select(*columns)
+
+    # A made-up topic of three blocks: a batch across the first border reads two files of the three.
+    blocks = f"{folder()}/blocks"
+    replay._store_blocks(archive(0, 25_000), blocks)
+    reader = replay._ReplayReader({"path": blocks, "limit": "5", "starts": '{"3": 0}', "ends": '{"3": 25000}'})
+    (task,) = reader.partitions({"3": 9_998}, {"3": 10_003})
+    source, root = replay.fs.FileSystem.from_uri(blocks)
+    assert len(reader.files([(3, 0, 25_000)], source, root)) == 3 and len(reader.files(task.ranges, source, root)) == 2
+    rows = [row for batch in reader.read(task) for row in batch.to_pylist()]
+    assert [row["offset"] for row in rows] == list(range(9_998, 10_003))
+    assert [row["timestamp"].microsecond for row in rows] == list(range(9_998, 10_003))
+
+    # The archive may lie where only Spark reads, and its first offsets may have expired.
+    stored = folder()
+    archive(1_000_000, 12).write.mode("overwrite").parquet(f"{stored}/topic")
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.replay.link./in", f"file://{stored}")
+    tagged = tips.delivery_batches(spark, "viewfs://replay/in/topic", folder()).collect()
+    assert sorted((r["offset"] - 1_000_000, r["batch_id"]) for r in tagged) == [(at, at // 5) for at in range(12)]
